@@ -56,10 +56,14 @@ def apply_threshold(p: Column | str, threshold: Column | str | float) -> Column:
 # ---------------------------------------------------------------------------
 
 
+# White space trimmed from both ends of export fields: space, tab, line breaks, form feed, vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed_text(c: Column | str) -> Column:
     """Text without surrounding white space; empty text becomes null."""
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
+    t = F.trim(_col(c), F.lit(_WHITE_SPACE))
+    return F.when(t != "", t)
 
 
 # Integers: optional sign, digits, optional fraction made only of zeros ("1.0" is 1).
@@ -74,7 +78,7 @@ _TIME_TEXT = (
 
 def parse_integer_text(text: Column, type_name: str = "bigint") -> Column:
     """Trimmed text to an integer of ``type_name``; null when missing, malformed or out of range."""
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    whole = F.substring_index(text, ".", 1)
     return F.when(text.rlike(_INTEGER_TEXT), whole.try_cast(type_name))
 
 

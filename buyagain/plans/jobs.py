@@ -424,3 +424,27 @@ def write_scores(spark: SparkSession, folder: str) -> DataFrame:
     path = new_location(spark, "scores_csv")
     write(complete_scores(spark, folder), path)
     return spark.read.schema("customer_id BIGINT, result DOUBLE").option("header", True).csv(path)
+
+
+# --------------------------------------------------------------------------- the raw text export
+
+
+def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.sources.tables import read_export_rows
+
+    return read_export_rows(spark, table_path(folder, "order_export_rows"))
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.plans.ingest import parse_export_times
+
+    return parse_export_times(_export_rows(spark, folder))
+
+
+def ingest_order_export(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.plans.ingest import ingest_export
+
+    result = ingest_export(
+        _export_rows(spark, folder), new_location(spark, "export_typed"), new_location(spark, "export_quarantine")
+    )
+    return result.typed

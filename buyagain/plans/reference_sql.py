@@ -589,3 +589,86 @@ SELECT u.customer_id, coalesce(s.p, 0.0) AS result
 FROM (SELECT DISTINCT customer_id FROM order_lines WHERE customer_id IS NOT NULL) u
 LEFT JOIN (SELECT customer_id, p FROM holdout_scores WHERE run_id = 'gbt_cv_2013h1_a') s USING (customer_id)
 """
+
+
+# ---------------------------------------------------------------- the raw text export
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_EXPORT_FIELDS = [
+    ("order_id", "int64"),
+    ("customer_id", "int64"),
+    ("order_pay_time", "time"),
+    ("order_total_num", "int64"),
+    ("order_total_discount", "double"),
+    ("order_detail_amount", "double"),
+    ("is_customer_rate", "int32"),
+    ("customer_gender", "int32"),
+    ("customer_province", "text"),
+    ("customer_city", "text"),
+    ("member_status", "int32"),
+    ("is_member_actived", "int32"),
+    ("goods_price", "double"),
+    ("goods_status", "int32"),
+    ("goods_has_discount", "int32"),
+    ("goods_list_time", "time"),
+    ("goods_delist_time", "time"),
+    ("order_status", "int32"),
+    ("order_detail_status", "int32"),
+]
+
+
+def _text_value(col: str, kind: str) -> str:
+    t = f"t_{col}"
+    if kind == "text":
+        return t
+    if kind in ("int64", "int32"):
+        sql_type = "BIGINT" if kind == "int64" else "INTEGER"
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0*)?') THEN TRY_CAST(split_part({t}, '.', 1) AS {sql_type}) END"
+    if kind == "double":
+        return (
+            f"CASE WHEN lower({t}) <> 'nan' AND regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END"
+        )
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"OR regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime(substr({t}, 1, 4) || '-' || substr({t}, 6, 2) || '-' || substr({t}, 9, 2) || ' ' "
+        f"|| substr({t}, 12, 8), '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def _text_failed(col: str, kind: str) -> str:
+    if kind == "text":
+        return "false"
+    present = f"t_{col} IS NOT NULL" + (f" AND lower(t_{col}) <> 'nan'" if kind == "double" else "")
+    return f"({present} AND v_{col} IS NULL)"
+
+
+def _typed_export_sql(fields: list[tuple[str, str]]) -> str:
+    trims = ", ".join(f"nullif(trim({c}, {_WS}), '') AS t_{c}" for c, _ in fields)
+    values = ", ".join(f"{_text_value(c, k)} AS v_{c}" for c, k in fields)
+    fails = ", ".join(f"{_text_failed(c, k)} AS f_{c}" for c, k in fields)
+    return f"""
+rows AS (SELECT DISTINCT ON (export_file, line_no) * FROM order_export_rows),
+trimmed AS (SELECT export_file, line_no, {trims} FROM rows),
+typed AS (SELECT *, {values} FROM trimmed),
+flagged AS (SELECT *, {fails} FROM typed)"""
+
+
+INGEST_ORDER_EXPORT_SQL = _with(
+    _typed_export_sql(_EXPORT_FIELDS),
+    "SELECT export_file, line_no, "
+    + ", ".join(f"v_{c} AS {c}" for c, _ in _EXPORT_FIELDS)
+    + " FROM flagged WHERE NOT ("
+    + " OR ".join(f"f_{c}" for c, _ in _EXPORT_FIELDS)
+    + ")",
+)
+_TIME_FIELDS = [(c, k) for c, k in _EXPORT_FIELDS if k == "time"]
+PARSE_TIMESTAMPS_SQL = _with(
+    _typed_export_sql(_TIME_FIELDS),
+    "SELECT export_file, line_no, "
+    + ", ".join(f"v_{c} AS {c}" for c, _ in _TIME_FIELDS)
+    + ", CAST("
+    + " + ".join(f"CAST(f_{c} AS INTEGER)" for c, _ in _TIME_FIELDS)
+    + " AS INTEGER) AS bad_time_fields FROM flagged",
+)
