@@ -448,3 +448,88 @@ def ingest_order_export(spark: SparkSession, folder: str) -> DataFrame:
         _export_rows(spark, folder), new_location(spark, "export_typed"), new_location(spark, "export_quarantine")
     )
     return result.typed
+
+
+# --------------------------------------------------------------------------- models
+
+
+def _training(spark: SparkSession, folder: str) -> DataFrame:
+    return training_table(spark, folder)
+
+
+def _scoring(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring_table(spark, folder)
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.assemble import assemble_features as assemble
+
+    return assemble(_training(spark, folder))
+
+
+def select_rounds_cv(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.boosted import select_rounds_cv as select
+
+    return select(_training(spark, folder)).curve
+
+
+def _fitted_trees(spark: SparkSession, folder: str, n_trees: int = 20):
+    from buyagain.models.boosted import fit_boosted_trees as fit
+
+    return fit(_training(spark, folder), n_trees)
+
+
+def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _fitted_trees(spark, folder).training
+
+
+def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.boosted import fit_boosted_holdout as fit
+    from buyagain.models.boosted import score
+
+    report = fit(_training(spark, folder), max_rounds=100)
+    return score(report.model, _scoring(spark, folder))
+
+
+def fit_neural_net(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.boosted import score
+    from buyagain.models.network import fit_neural_net as fit
+
+    return score(fit(_training(spark, folder)).model, _scoring(spark, folder))
+
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.boosted import score
+
+    return score(_fitted_trees(spark, folder).model, _scoring(spark, folder))
+
+
+def rescore_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.ml import PipelineModel
+
+    from buyagain.models.boosted import score
+
+    path = new_location(spark, "repurchase_model")
+    _fitted_trees(spark, folder).model.write().overwrite().save(path)
+    return score(PipelineModel.load(path), _scoring(spark, folder))
+
+
+def split_importance(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.boosted import split_importance as importance
+
+    path = new_location(spark, "repurchase_model")
+    model = _fitted_trees(spark, folder).model
+    model.write().overwrite().save(path)
+    return importance(spark, model, path)
+
+
+def rank_features(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.models.boosted import rank_features as rank
+
+    return rank(split_importance(spark, folder))
+
+
+def repurchase_run(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.plans.pipeline import repurchase_run as run
+
+    return run(order_lines(spark, folder), new_location(spark, "repurchase_run")).scores
