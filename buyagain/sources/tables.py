@@ -44,9 +44,12 @@ def read_orders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         )
     else:
         raise ValueError(f"unsupported order log format: {fmt}")
-    return lines.select(
-        *[nan_to_null(c).alias(c) if c in FLOAT_COLUMNS else F.col(c) for c in ORDER_LINE_COLUMNS]
-    )
+    return missing_as_null(lines)
+
+
+def missing_as_null(lines: DataFrame) -> DataFrame:
+    """Order lines in declared column order with NaN in the money columns turned into null."""
+    return lines.select(*[nan_to_null(c).alias(c) if c in FLOAT_COLUMNS else F.col(c) for c in ORDER_LINE_COLUMNS])
 
 
 def read_export_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
