@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from buyagain.operators.cleaning import dedup_first
 from buyagain.plans import tables as tb
-from buyagain.plans.ingest import split_typed
+from buyagain.plans.ingest import checked_rows, quarantine_part, typed_part
 from buyagain.schema import EXPORT_TEXT_SCHEMA, ORDER_LINE_SCHEMA
 from buyagain.sources.tables import missing_as_null
 from buyagain.streaming.tables import BATCH, UpsertLog
@@ -259,7 +259,7 @@ def merge_clean_orders(orders_table: UpsertLog, batch: DataFrame, batch_id: int)
         current = stored.select("order_id", F.col("line_seq").alias("_stored_seq"))
         candidates = candidates.join(current, on="order_id", how="left").where(
             F.col("_stored_seq").isNull() | (F.col("line_seq") < F.col("_stored_seq"))
-        ).drop("_stored_seq")
+        ).select(*batch.columns)
     orders_table.write(candidates, batch_id)
     return candidates
 
@@ -325,9 +325,10 @@ def stream_ingest_export(rows: DataFrame, folder: str, checkpoint: str) -> DataF
         for done in (typed.read(before_batch=batch_id), quarantine.read(before_batch=batch_id)):
             if done is not None:
                 fresh = fresh.join(done.select(*key), on=key, how="left_anti")
-        good, bad = split_typed(fresh)
-        typed.write(good, batch_id)
-        quarantine.write(bad, batch_id)
+        checked = checked_rows(fresh).persist()
+        typed.write(typed_part(checked), batch_id)
+        quarantine.write(quarantine_part(checked), batch_id)
+        checked.unpersist()
         files.write(batch.groupBy("export_file").agg(F.count(F.lit(1)).alias("rows")), batch_id)
 
     _for_each_batch(rows, merge, checkpoint)
