@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from buyagain.functions.columns import nan_to_null
 
-# Positions per fill block.  A block is one task's share of a fill; the per-block
-# summary table has (max position / block_rows) rows per partition key.
-DEFAULT_BLOCK_ROWS = 1 << 16
+# Positions per fill block: None sizes blocks from the data (see ``block_size``).
+DEFAULT_BLOCK_ROWS = None
+# Bounds of the data-driven block size: at least ~1k positions per block, at most ~1M,
+# so the per-block summary stays under (positions / 2**20) rows on any log.
+MIN_BLOCK_ROWS = 1 << 10
+MAX_BLOCK_ROWS = 1 << 20
 
 _BLOCK = "_fill_block"
 
@@ -49,13 +52,28 @@ def fill_constant(df: DataFrame, values: dict[str, object] | None = None) -> Dat
     return df.withColumns(replaced)
 
 
+def block_size(df: DataFrame, order_by: str, blocks_per_partition: int = 4) -> int:
+    """Positions per fill block so that the fill spreads over a few blocks per shuffle partition.
+
+    One aggregate over the ordering column gives its span; the size is a power
+    of two between ``MIN_BLOCK_ROWS`` and ``MAX_BLOCK_ROWS``.
+    """
+    lo, hi = df.agg(F.min(order_by), F.max(order_by)).first()
+    if lo is None:
+        return MIN_BLOCK_ROWS
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    target = max(1, (int(hi) - int(lo) + 1) // max(1, blocks_per_partition * partitions))
+    size = 1 << max(0, target - 1).bit_length()
+    return max(MIN_BLOCK_ROWS, min(MAX_BLOCK_ROWS, size))
+
+
 def fill_in_order(
     df: DataFrame,
     forward: Sequence[str] = (),
     backward: Sequence[str] = (),
     order_by: str = "line_seq",
     partition_by: Sequence[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Fill missing values from neighbours in ``order_by`` order, in one shuffle.
 
@@ -64,6 +82,9 @@ def fill_in_order(
     (a column in both is filled forward first).  With ``partition_by`` the
     neighbours come from the same partition key only.
 
+    ``block_rows`` positions of ``order_by`` form one block; by default the size
+    follows the data (:func:`block_size`).
+
     Plan: one exchange on (partition key, block); one window fills each block
     on its own; the same windowed rows, already clustered by block, reduce to
     each block's edge values; a window over that small per-block table yields
@@ -71,6 +92,8 @@ def fill_in_order(
     on the block key.
     """
     forward, backward = list(forward), list(backward)
+    if block_rows is None:
+        block_rows = block_size(df, order_by)
     order = F.col(order_by)
     keys = [*partition_by, _BLOCK]
     base = df.withColumn(_BLOCK, F.floor(order / F.lit(block_rows)).cast("long"))
@@ -117,7 +140,7 @@ def forward_fill(
     cols: Sequence[str],
     order_by: str = "line_seq",
     partition_by: Sequence[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """A missing value takes the nearest earlier non-null value of its column in ``order_by`` order.
 
@@ -133,7 +156,7 @@ def backward_fill(
     cols: Sequence[str],
     order_by: str = "line_seq",
     partition_by: Sequence[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """A missing value takes the nearest later non-null value of its column in ``order_by`` order."""
     return fill_in_order(df, (), cols, order_by, partition_by, block_rows)

@@ -66,6 +66,10 @@ def _deduped(spark: SparkSession, folder: str) -> DataFrame:
     return cl.dedup_first(order_lines(spark, folder))
 
 
+def _block_rows(spark: SparkSession, folder: str) -> int:
+    return cl.block_size(order_lines(spark, folder).select("line_seq"), "line_seq")
+
+
 def _train_history(spark: SparkSession, folder: str) -> DataFrame:
     return fb.history(clean_orders_table(spark, folder), lb.TRAIN_CUTOFF)
 
@@ -86,18 +90,22 @@ def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    filled = cl.forward_fill(_deduped(spark, folder), ATTRIBUTE_COLUMNS, "line_seq")
+    filled = cl.forward_fill(_deduped(spark, folder), ATTRIBUTE_COLUMNS, "line_seq", block_rows=_block_rows(spark, folder))
     return filled.select("order_id", "line_seq", *ATTRIBUTE_COLUMNS)
 
 
 def backward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    filled = cl.fill_in_order(_deduped(spark, folder), ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq")
+    filled = cl.fill_in_order(
+        _deduped(spark, folder), ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq", block_rows=_block_rows(spark, folder)
+    )
     return filled.select("order_id", *BACKFILL_COLUMNS)
 
 
 def forward_fill_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     orders = _deduped(spark, folder).where(F.col("customer_id").isNotNull())
-    filled = cl.forward_fill(orders, ATTRIBUTE_COLUMNS, "line_seq", partition_by=("customer_id",))
+    filled = cl.forward_fill(
+        orders, ATTRIBUTE_COLUMNS, "line_seq", partition_by=("customer_id",), block_rows=_block_rows(spark, folder)
+    )
     return filled.select("order_id", "customer_id", *ATTRIBUTE_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from buyagain.functions.columns import listing_days
 from buyagain.operators import features as fb
 from buyagain.operators.cadence import whole_log_cadence
-from buyagain.operators.cleaning import dedup_first, fill_constant, fill_in_order
+from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
 from buyagain.operators.encoding import label_encode, one_hot
 from buyagain.operators.labels import HORIZON_DAYS, SCORE_CUTOFF, TRAIN_CUTOFF
 from buyagain.schema import ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, ORDER_LINE_COLUMNS
@@ -77,10 +77,12 @@ def clean_orders(lines: DataFrame) -> DataFrame:
     line amounts become 0.  Customer attributes are filled forward in file order
     across customer boundaries; provinces and cities still missing are filled
     backwards.  Null customers feed the fills and are dropped after them.
+    The fill block size comes from a scan of ``line_seq`` alone.
     """
+    block_rows = block_size(lines.select("line_seq"), "line_seq")
     orders = dedup_first(lines, ("order_id",), "line_seq")
     orders = fill_constant(orders)
-    orders = fill_in_order(orders, ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq")
+    orders = fill_in_order(orders, ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq", block_rows=block_rows)
     return orders.where(F.col("customer_id").isNotNull()).withColumns(
         {
             "order_pay_date": F.to_date("order_pay_time"),
