@@ -101,59 +101,99 @@ def stream_order_dedup(lines: DataFrame, out_path: str, checkpoint: str) -> Data
 # ----------------------------------------------------------------------------- running per-customer counts
 
 
-def stream_customer_order_counts(orders: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Running order count and first and last pay time per customer, upserted into a keyed table.
+def stream_customer_order_counts(lines: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+    """Running distinct-order count and first and last pay time per customer, upserted into a keyed table.
 
-    ``orders`` is the stream of deduplicated orders (each order once), so a
-    plain count is the number of distinct orders.  The aggregation state lives
-    in Spark's state store; each micro-batch's updated customers are upserted.
+    Every micro-batch records the (customer, order) pairs it sees for the
+    first time; a customer's count grows by its new pairs, and its pay-time
+    range widens by the batch's lines.  Repeated lines and further lines of a
+    known order add nothing; late lines still count.
     """
-    spark = orders.sparkSession
-    table = UpsertLog(spark, table_path, ["customer_id"])
-    counts = (
-        orders.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.min("order_pay_time").alias("first_pay_time"),
-            F.max("order_pay_time").alias("last_pay_time"),
-        )
+    spark = lines.sparkSession
+    pairs = UpsertLog(spark, f"{table_path}/pairs", ["customer_id", "order_id"], "customer_id bigint, order_id bigint")
+    counts = UpsertLog(
+        spark,
+        f"{table_path}/counts",
+        ["customer_id"],
+        "customer_id bigint, order_count bigint, first_pay_time timestamp_ntz, last_pay_time timestamp_ntz",
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: table.write(df, batch_id)), checkpoint)
-    return table.read()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where(F.col("customer_id").isNotNull())
+        new_pairs = known.select("customer_id", "order_id").distinct()
+        earlier = pairs.read(before_batch=batch_id)
+        if earlier is not None:
+            new_pairs = new_pairs.join(earlier, on=["customer_id", "order_id"], how="left_anti")
+        pairs.write(new_pairs, batch_id)
+        added = spark.read.parquet(f"{pairs.path}/{BATCH}={batch_id}").groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("_new")
+        )
+        delta = known.groupBy("customer_id").agg(F.min("order_pay_time").alias("_lo"), F.max("order_pay_time").alias("_hi"))
+        delta = delta.join(added, on="customer_id", how="left")
+        stored = counts.read(before_batch=batch_id)
+        if stored is not None:
+            delta = delta.join(stored, on="customer_id", how="left")
+        else:
+            delta = delta.select(
+                "*",
+                F.lit(None).cast("long").alias("order_count"),
+                F.lit(None).cast("timestamp_ntz").alias("first_pay_time"),
+                F.lit(None).cast("timestamp_ntz").alias("last_pay_time"),
+            )
+        merged = delta.select(
+            "customer_id",
+            (F.coalesce("order_count", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("long").alias("order_count"),
+            F.least("first_pay_time", "_lo").alias("first_pay_time"),
+            F.greatest("last_pay_time", "_hi").alias("last_pay_time"),
+        )
+        counts.write(merged, batch_id)
+
+    _for_each_batch(lines, merge, checkpoint)
+    return counts.read()
 
 
 # ----------------------------------------------------------------------------- daily totals
 
 
-def daily_totals(orders: DataFrame) -> DataFrame:
-    """Per pay date: distinct orders, distinct non-null customers among them and items over those orders."""
-    paid = orders.where(F.col("order_pay_time").isNotNull()).withColumn("pay_date", F.to_date("order_pay_time"))
-    return paid.groupBy("pay_date").agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.coalesce(F.sum("order_total_num"), F.lit(0)).cast("long").alias("total_items"),
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Per pay date: distinct orders, distinct non-null customers, and items over those orders, each once."""
+    paid = lines.where(F.col("order_pay_time").isNotNull()).withColumn("pay_date", F.to_date("order_pay_time"))
+    counts = paid.groupBy("pay_date").agg(
+        F.count_distinct("order_id").alias("n_orders"), F.count_distinct("customer_id").alias("n_customers")
     )
+    items = (
+        paid.groupBy("pay_date", "order_id")
+        .agg(F.max("order_total_num").alias("_items"))
+        .groupBy("pay_date")
+        .agg(F.coalesce(F.sum("_items"), F.lit(0)).cast("long").alias("total_items"))
+    )
+    return counts.join(items, on="pay_date", how="inner")
 
 
-def stream_daily_purchases(orders: DataFrame, orders_table: str, table_path: str, checkpoint: str) -> DataFrame:
+def stream_daily_purchases(lines: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     """Daily totals kept current: each micro-batch rewrites the rows of the pay dates it touched.
 
-    The touched days are recomputed from the deduplicated order table, so a
-    line arriving 150 days late changes its own pay date's row, exactly.
+    The lines are kept in a table partitioned by pay date; a micro-batch
+    appends its lines there and recomputes only the touched dates (partition
+    pruning), so a line arriving 150 days late changes its own day's row.
     """
-    spark = orders.sparkSession
-    table = UpsertLog(spark, table_path, ["pay_date"])
+    spark = lines.sparkSession
+    kept = f"{folder}/lines"
+    table = UpsertLog(spark, f"{folder}/daily", ["pay_date"])
+    columns = ["order_id", "customer_id", "order_pay_time", "order_total_num"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        days = batch.where(F.col("order_pay_time").isNotNull()).select(F.to_date("order_pay_time").alias("pay_date")).distinct()
-        base = spark.read.schema(ORDER_LINE_SCHEMA).parquet(orders_table)
-        touched = base.withColumn("_d", F.to_date("order_pay_time")).join(
-            days.withColumnRenamed("pay_date", "_d"), on="_d", how="left_semi"
+        paid = batch.where(F.col("order_pay_time").isNotNull()).select(
+            *columns, F.to_date("order_pay_time").alias("pay_date"), F.lit(batch_id).cast("long").alias(BATCH)
         )
-        table.write(daily_totals(touched.drop("_d")), batch_id)
+        paid.write.mode("overwrite").partitionBy("pay_date", BATCH).option("partitionOverwriteMode", "dynamic").parquet(kept)
+        days = [r[0] for r in paid.select("pay_date").distinct().collect()]
+        if not days:
+            return
+        history = spark.read.parquet(kept).where(F.col("pay_date").isin(days) & (F.col(BATCH) <= batch_id))
+        table.write(daily_totals(history.drop("pay_date", BATCH)), batch_id)
 
-    _for_each_batch(orders, merge, checkpoint)
+    _for_each_batch(lines, merge, checkpoint)
     return table.read()
 
 
