@@ -208,7 +208,7 @@ def fit_boosted_holdout(
                 break
     curve = [(r, float(t), float(v)) for r, (t, v) in enumerate(zip(train_loss, valid_loss), start=1)]
     for r, t, v in curve[: best + patience]:
-        log.debug("round %d: training log loss %.6f, validation log loss %.6f", r, t, v)
+        log.info("round %d: training log loss %.6f, validation log loss %.6f", r, t, v)
     if best == len(model.trees):
         final = PipelineModel(stages=[*prep.stages, model])
     else:

@@ -482,9 +482,12 @@ def select_rounds_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fitted_trees(spark: SparkSession, folder: str, n_trees: int = 20):
+    """Boosted trees on the training table, saved (pipeline with its predictor list) to the work folder."""
     from buyagain.models.boosted import fit_boosted_trees as fit
 
-    return fit(_training(spark, folder), n_trees)
+    report = fit(_training(spark, folder), n_trees)
+    report.model.write().overwrite().save(new_location(spark, "repurchase_model"))
+    return report
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:

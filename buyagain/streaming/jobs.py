@@ -337,13 +337,31 @@ def stream_customer_features(
 
 
 def upsert_clean_orders(lines: DataFrame, orders_path: str, checkpoint: str) -> DataFrame:
-    """Merge order lines batch by batch into a table holding each order's smallest-line_seq line."""
+    """Merge order lines batch by batch into a table holding each order's smallest-line_seq line.
+
+    The stream's checkpoint records which export files were merged, so a
+    restart resumes with the first uncommitted batch; ``<orders_path>_commits``
+    records the last batch date each micro-batch committed.  Replaying a
+    committed batch rewrites the same rows.
+    """
     spark = lines.sparkSession
     table = UpsertLog(spark, orders_path, ["order_id"], ORDER_LINE_DDL)
-    _for_each_batch(lines, lambda batch, batch_id: merge_clean_orders(table, batch, batch_id), checkpoint)
+    commits = UpsertLog(spark, f"{orders_path}_commits", ["last_batch_date"], "last_batch_date date")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_clean_orders(table, batch, batch_id)
+        commits.write(batch.agg(F.max("batch_date").alias("last_batch_date")), batch_id)
+
+    _for_each_batch(lines, merge, checkpoint)
     return table.read()
 
 
+def last_committed_batch_date(spark: SparkSession, orders_path: str) -> dt.date | None:
+    """The newest batch date merged into the order table, or None before the first batch."""
+    commits = UpsertLog(spark, f"{orders_path}_commits", ["last_batch_date"], "last_batch_date date").read()
+    return None if commits is None else commits.agg(F.max("last_batch_date")).first()[0]
+
+
 # ----------------------------------------------------------------------------- export ingestion
 
 
