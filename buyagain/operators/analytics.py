@@ -127,3 +127,35 @@ def leak_audit(table: DataFrame) -> DataFrame:
         table.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(rule == F.col("label")).alias("n_match"))
         .withColumn("match_rate", F.try_divide(F.col("n_match").cast("double"), F.col("n_rows")))
     )
+
+
+# Lower edges of the gap histogram bins in days: same or next day, within a week, two weeks, a month,
+# two months, a quarter, half a year, a year, and longer.
+GAP_BIN_EDGES = (1, 2, 8, 15, 31, 61, 91, 181, 366)
+
+
+def gap_days_histogram(orders: DataFrame, edges: tuple[int, ...] = GAP_BIN_EDGES) -> DataFrame:
+    """Exact counts of gaps between consecutive purchases per bin, with each bin's share of all gaps.
+
+    One row per bin: ``bin_lower`` and ``bin_upper`` in days (upper null for
+    the last, open bin), ``n_gaps`` and ``share``.  Bins come from a fixed
+    edge list, so binning is a single global aggregate of per-bin counts.
+    """
+    gaps = purchase_sequence(orders).where(F.col("gap_days") > 0)
+    bin_index = F.lit(0)
+    for i, edge in enumerate(edges[1:], start=1):
+        bin_index = F.when(F.col("gap_days") >= edge, F.lit(i)).otherwise(bin_index)
+    counts = gaps.agg(*[F.count_if(bin_index == i).alias(f"b{i}") for i in range(len(edges))])
+    total = sum(F.col(f"b{i}") for i in range(len(edges)))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(lo).alias("bin_lower"),
+                F.lit(edges[i + 1] - 1 if i + 1 < len(edges) else None).cast("int").alias("bin_upper"),
+                F.col(f"b{i}").alias("n_gaps"),
+                F.try_divide(F.col(f"b{i}").cast("double"), total).alias("share"),
+            )
+            for i, lo in enumerate(edges)
+        ]
+    )
+    return counts.select(F.inline(rows))

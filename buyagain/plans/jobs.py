@@ -342,6 +342,12 @@ def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataF
     return monthly(order_lines(spark, folder))
 
 
+def gap_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    from buyagain.operators.analytics import gap_days_histogram as histogram
+
+    return histogram(clean_orders_table(spark, folder))
+
+
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from buyagain.operators.analytics import approx_gap_quantiles as quantiles
 

@@ -672,3 +672,19 @@ PARSE_TIMESTAMPS_SQL = _with(
     + " + ".join(f"CAST(f_{c} AS INTEGER)" for c, _ in _TIME_FIELDS)
     + " AS INTEGER) AS bad_time_fields FROM flagged",
 )
+
+
+GAP_DAYS_HISTOGRAM_SQL = _with(
+    _CLEAN
+    + """,
+bins AS (SELECT * FROM (VALUES (1, 1), (2, 7), (8, 14), (15, 30), (31, 60), (61, 90), (91, 180), (181, 365),
+                               (366, NULL)) b(bin_lower, bin_upper)),
+g AS (SELECT gap_days FROM gaps WHERE gap_days > 0)""",
+    """
+SELECT bin_lower, CAST(bin_upper AS INTEGER) AS bin_upper,
+  (SELECT count(*) FROM g WHERE gap_days >= bin_lower AND (bin_upper IS NULL OR gap_days <= bin_upper)) AS n_gaps,
+  CASE WHEN (SELECT count(*) FROM g) = 0 THEN NULL ELSE
+    (SELECT count(*) FROM g WHERE gap_days >= bin_lower AND (bin_upper IS NULL OR gap_days <= bin_upper))
+    / (SELECT count(*) FROM g) END AS share
+FROM bins""",
+)

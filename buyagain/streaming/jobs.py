@@ -73,9 +73,11 @@ def first_line_by_arrival() -> Callable:
         frames = list(batches)
         if state.exists:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["batch_date", "line_seq"], kind="stable")
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["batch_date", "line_seq"], kind="stable").iloc[:1]
         state.update((True,))
-        yield rows.iloc[:1]
+        yield rows
 
     return first_line
 
