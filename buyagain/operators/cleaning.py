@@ -20,8 +20,9 @@ from buyagain.functions.columns import nan_to_null
 
 # Positions per fill block: None sizes blocks from the data (see ``block_size``).
 DEFAULT_BLOCK_ROWS = None
-# Bounds of the data-driven block size: at least ~1k positions per block, at most ~1M,
-# so the per-block summary stays under (positions / 2**20) rows on any log.
+# Bounds of the data-driven block size, in positions per block.  Within them the
+# fill gets about four blocks per shuffle partition; on a very long log the cap
+# keeps each block's window to about a million rows.
 MIN_BLOCK_ROWS = 1 << 10
 MAX_BLOCK_ROWS = 1 << 20
 
