@@ -11,50 +11,40 @@ from buyagain.operators.cadence import HORIZON_DAYS, purchase_sequence
 def order_log_quality(raw: DataFrame) -> DataFrame:
     """Count each kind of dirt in the raw log (NaN not yet turned into null): one row per check.
 
-    Each check is one aggregate over the log or over a de-duplicated key set;
-    the results are stacked into (check, n).
+    Each check is an aggregate over the log or over a de-duplicated key set,
+    yielding one (check, n) row; the rows are stacked with a union.
     """
+    def check(df: DataFrame, name: str, value) -> DataFrame:
+        return df.agg(value.cast("long").alias("n")).select(F.lit(name).alias("check"), "n")
+
     nan_cells = sum(
         (F.count_if(F.isnan(F.col(c)))) for c in ("goods_price", "order_total_discount", "order_detail_amount")
     )
-    totals = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_seq").alias("seqs"), nan_cells.alias("nan"))
     lines = raw.dropDuplicates(["line_seq"])
-    per_line = lines.agg(
-        F.count_if(F.col("goods_delist_time") < F.col("goods_list_time")).alias("negative_listing_lines"),
-        F.count_if(F.datediff("batch_date", F.to_date("order_pay_time")) > 1).alias("late_lines"),
-    )
-    per_order = (
-        lines.groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.max(F.col("customer_id").isNull().cast("int")).alias("_null_customer"),
-            F.max(F.col("order_pay_time").isNull().cast("int")).alias("_null_time"),
-        )
-        .agg(
-            F.count_if(F.col("_lines") >= 2).alias("multi_line_orders"),
-            F.count_if(F.col("_null_customer") == 1).alias("null_customer_orders"),
-            F.count_if(F.col("_null_time") == 1).alias("null_pay_time_orders"),
-        )
+    orders = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.max(F.col("customer_id").isNull().cast("int")).alias("_null_customer"),
+        F.max(F.col("order_pay_time").isNull().cast("int")).alias("_null_time"),
     )
-    per_customer = (
+    genders = (
         raw.where(F.col("customer_id").isNotNull() & F.col("customer_gender").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("customer_gender").alias("_lo"), F.max("customer_gender").alias("_hi"))
-        .agg(F.count_if(F.col("_lo") != F.col("_hi")).alias("customers_with_several_genders"))
     )
-    one_row = totals.crossJoin(per_line).crossJoin(per_order).crossJoin(per_customer)
     checks = [
-        ("repeated_lines", F.col("rows") - F.col("seqs")),
-        ("multi_line_orders", F.col("multi_line_orders")),
-        ("null_customer_orders", F.col("null_customer_orders")),
-        ("null_pay_time_orders", F.col("null_pay_time_orders")),
-        ("nan_values", F.col("nan")),
-        ("negative_listing_lines", F.col("negative_listing_lines")),
-        ("late_lines", F.col("late_lines")),
-        ("customers_with_several_genders", F.col("customers_with_several_genders")),
+        check(raw, "repeated_lines", F.count(F.lit(1)) - F.count_distinct("line_seq")),
+        check(orders, "multi_line_orders", F.count_if(F.col("_lines") >= 2)),
+        check(orders, "null_customer_orders", F.count_if(F.col("_null_customer") == 1)),
+        check(orders, "null_pay_time_orders", F.count_if(F.col("_null_time") == 1)),
+        check(raw, "nan_values", nan_cells),
+        check(lines, "negative_listing_lines", F.count_if(F.col("goods_delist_time") < F.col("goods_list_time"))),
+        check(lines, "late_lines", F.count_if(F.datediff("batch_date", F.to_date("order_pay_time")) > 1)),
+        check(genders, "customers_with_several_genders", F.count_if(F.col("_lo") != F.col("_hi"))),
     ]
-    stacked = F.array(*[F.struct(F.lit(name).alias("check"), value.cast("long").alias("n")) for name, value in checks])
-    return one_row.select(F.inline(stacked))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def repurchase_labels(orders: DataFrame, horizon_days: int = HORIZON_DAYS, key: str = "customer_id") -> DataFrame:

@@ -212,12 +212,8 @@ def scoring_table(
 
 def _compat_table(orders: DataFrame, cutoff: dt.date, with_label: bool, anchor: DataFrame | None) -> DataFrame:
     agg = _feature_aggregate(orders, cutoff, None, with_label, whole_log_cadence=True)
-    if anchor is None:
-        recency_anchor = F.lit(cutoff)
-    else:
-        # ``anchor`` is a one-row aggregate: attaching it copies a single value to every row.
-        agg = agg.crossJoin(F.broadcast(anchor))
-        recency_anchor = F.col("_anchor")
+    # ``anchor`` is a one-row, one-column aggregate used as a scalar subquery: Spark computes it once.
+    recency_anchor = F.lit(cutoff) if anchor is None else anchor.scalar()
     neither = (F.col("count_goods_status_1") + F.col("count_goods_status_2")) == 0
     agg = agg.withColumns(
         {
