@@ -78,23 +78,29 @@ def _train_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The order log under its declared schema, every line kept, NaN money as null."""
     return order_lines(spark, folder)
 
 
 def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order: its first line in file order."""
     return _deduped(spark, folder).select(*tb.ORDER_COLUMNS)
 
 
 def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated orders with missing review flags and line amounts set to 0."""
     return cl.fill_constant(_deduped(spark, folder)).select("order_id", "is_customer_rate", "order_detail_amount")
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    filled = cl.forward_fill(_deduped(spark, folder), ATTRIBUTE_COLUMNS, "line_seq", block_rows=_block_rows(spark, folder))
+    """Customer attributes carried forward in file order across the whole log, as the original scripts did."""
+    block_rows = _block_rows(spark, folder)
+    filled = cl.forward_fill(_deduped(spark, folder), ATTRIBUTE_COLUMNS, "line_seq", block_rows=block_rows)
     return filled.select("order_id", "line_seq", *ATTRIBUTE_COLUMNS)
 
 
 def backward_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """After the forward fill, leading missing provinces and cities taken from the next known value."""
     filled = cl.fill_in_order(
         _deduped(spark, folder), ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq", block_rows=_block_rows(spark, folder)
     )
@@ -102,6 +108,7 @@ def backward_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forward_fill_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected fill: each customer's attributes carried forward from its own earlier orders only."""
     orders = _deduped(spark, folder).where(F.col("customer_id").isNotNull())
     filled = cl.forward_fill(
         orders, ATTRIBUTE_COLUMNS, "line_seq", partition_by=("customer_id",), block_rows=_block_rows(spark, folder)
@@ -110,19 +117,23 @@ def forward_fill_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known customer: the set that must receive a score."""
     return cl.customer_universe(order_lines(spark, folder))
 
 
 def profile_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the log: lines, orders, customers, pay-time range, columns."""
     return cl.profile_log(order_lines(spark, folder))
 
 
 def listing_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing duration of the goods on each line, in fractional days."""
     lines = order_lines(spark, folder).dropDuplicates(["line_seq"])
     return lines.select("line_seq", listing_days_expr("goods_list_time", "goods_delist_time").alias("listing_days"))
 
 
 def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders with whole-log cadence per customer (written once per log and session)."""
     return clean_orders_table(spark, folder)
 
 
@@ -130,36 +141,44 @@ def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's earliest order, ties by file order."""
     return cad.first_purchase(clean_orders_table(spark, folder))
 
 
 def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders after each customer's earliest pay time."""
     return cad.repeat_purchases(clean_orders_table(spark, folder))
 
 
 def purchase_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's purchases numbered 1, 2, ... (a purchase is one exact pay time)."""
     seq = cad.purchase_sequence(clean_orders_table(spark, folder))
     return seq.select("customer_id", "purchase_no", "order_pay_time", "order_pay_date", "order_id")
 
 
 def nth_purchase_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of each customer's first three purchases."""
     return cad.nth_purchase_dates(clean_orders_table(spark, folder), 3)
 
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each purchase to the next, plus one; 0 for the last."""
     seq = cad.purchase_sequence(clean_orders_table(spark, folder))
     return seq.select("customer_id", "purchase_no", "order_pay_date", "gap_days")
 
 
 def purchase_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer over the whole log: orders, purchases, summed gaps, gaps per order."""
     return cad.purchase_cadence(clean_orders_table(spark, folder))
 
 
 def horizon_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """First purchase date + 180 days, and the fixed end of the scoring horizon."""
     return cad.horizon_dates(clean_orders_table(spark, folder))
 
 
 def attach_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-log cadence and first purchase dates copied onto every order."""
     return clean_orders_table(spark, folder).select(
         "order_id",
         "customer_id",
@@ -175,10 +194,12 @@ def attach_cadence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest pay date and the start of the 180-day window ending there."""
     return cad.holdout_start(clean_orders_table(spark, folder))
 
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's membership in the training history, label window and scoring history."""
     return lb.time_split(clean_orders_table(spark, folder))
 
 
@@ -186,58 +207,71 @@ def time_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.order_count_block())
 
 
 def price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest, lowest and mean goods price per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.price_block())
 
 
 def purchase_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last pay date per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.date_range_block())
 
 
 def discount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest, total and mean order discount per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.discount_block())
 
 
 def listing_days_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed listing days per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.listing_days_block())
 
 
 def quantity_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Items bought per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.quantity_block())
 
 
 def discount_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders without and with goods discount per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.value_counts_block("goods_has_discount", (0, 1)))
 
 
 def goods_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with goods status 1 and 2 per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.value_counts_block("goods_status", (1, 2)))
 
 
 def review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreviewed and reviewed orders per customer in the training history."""
     return fb.per_customer(_train_history(spark, folder), fb.value_counts_block("is_customer_rate", (0, 1)))
 
 
 def gender_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent gender per customer in the training history, and how often it occurs."""
     modes = fb.group_mode(_train_history(spark, folder), "customer_gender", count_name="gender_orders")
     return modes.withColumnRenamed("customer_gender_mode", "gender_mode")
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, training-history orders for each value of five categorical columns."""
     blocks = [c for col, values in fb.CATEGORY_VALUES.items() for c in fb.value_counts_block(col, values)]
     return fb.per_customer(_train_history(spark, folder), blocks)
 
 
 def membership_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent member status and activation flag per customer in the training history."""
     return fb.per_customer(
         _train_history(spark, folder), [*fb.mode_block("member_status"), *fb.mode_block("is_member_actived")]
     )
 
 
 def dominant_category_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot flags of each customer's most frequent member status, activation and gender."""
     columns = {"member_status": (1, 2, 3), "is_member_actived": (0, 1), "customer_gender": fb.GENDER_CODES}
     modes = fb.per_customer(_train_history(spark, folder), [m for c in columns for m in fb.mode_block(c)])
     flags = [f for c, values in columns.items() for f in fb.indicator_flags(F.col(f"{c}_mode"), values, c)]
@@ -245,6 +279,7 @@ def dominant_category_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount and no-discount order counts merged by a full outer join, absent side 0."""
     hist = _train_history(spark, folder)
     def side(v: int) -> DataFrame:
         return (
@@ -256,11 +291,13 @@ def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """All feature blocks of the training history in one row per customer."""
     feats = tb.history_features(clean_orders_table(spark, folder), lb.TRAIN_CUTOFF, None, with_label=False)
     return tb.gender_indicators(feats)
 
 
 def recency_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each customer's last training-history purchase to the cutoff, plus one."""
     hist = _train_history(spark, folder)
     return hist.groupBy("customer_id").agg(F.max("order_pay_date").alias("last_pay_date")).withColumn(
         "recency_days", fb.recency(hist, lb.TRAIN_CUTOFF)
@@ -268,14 +305,17 @@ def recency_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_repurchase(spark: SparkSession, folder: str) -> DataFrame:
+    """1 for training customers who bought again within 180 days after the cutoff."""
     return lb.label_repurchase(clean_orders_table(spark, folder), lb.TRAIN_CUTOFF, lb.HORIZON_DAYS)
 
 
 def label_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of training customers with a positive label."""
     return lb.label_rate(label_repurchase(spark, folder))
 
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training customer's gender mode as a text-ordered category code."""
     modes = gender_mode(spark, folder)
     return encode_labels(modes, "gender_mode", "gender_text", "gender_code").select(
         "customer_id", "gender_text", "gender_code"
@@ -283,6 +323,7 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender indicators of scoring customers, categories fitted on the training table."""
     orders = clean_orders_table(spark, folder)
     categories = tb.gender_categories(tb.history_features(orders, lb.TRAIN_CUTOFF, None, with_label=False))
     scoring = tb.history_features(orders, lb.SCORE_CUTOFF, None, with_label=False)
@@ -293,29 +334,35 @@ def one_hot_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table at 2013-06-30 with the 180-day label (written)."""
     table = tb.training_table(clean_orders_table(spark, folder), lb.TRAIN_CUTOFF, lb.HORIZON_DAYS)
     return write_table(table, new_location(spark, "training_table"))
 
 
 def scoring_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring table at 2013-12-31 (written)."""
     table = tb.scoring_table(clean_orders_table(spark, folder), lb.SCORE_CUTOFF)
     return write_table(table, new_location(spark, "scoring_table"))
 
 
 def training_table_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table exactly as the original scripts built it, leak included."""
     return tb.training_table_compat(clean_orders_table(spark, folder), lb.TRAIN_CUTOFF)
 
 
 def scoring_table_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring table exactly as the original scripts built it."""
     return tb.scoring_table_compat(clean_orders_table(spark, folder), lb.SCORE_CUTOFF)
 
 
 def backtest_training_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Training tables at the six month-ends of the first half of 2013, stacked."""
     cutoffs = tb.month_ends(dt.date(2013, 1, 1), dt.date(2013, 6, 1))
     return tb.backtest_training_tables(clean_orders_table(spark, folder), cutoffs, lb.HORIZON_DAYS)
 
 
 def leak_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the whole-log cadence alone reproduces the compat training label."""
     from buyagain.operators.analytics import leak_audit as audit
 
     return audit(training_table_compat(spark, folder))
@@ -325,30 +372,35 @@ def leak_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_log_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each kind of dirt in the raw log, one row per check."""
     from buyagain.operators.analytics import order_log_quality as quality
 
     return quality(spark.read.parquet(table_path(folder, "order_lines")))
 
 
 def cohort_repurchase_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers buying again within 180 days, by month of first purchase."""
     from buyagain.operators.analytics import cohort_repurchase_rates as cohorts
 
     return cohorts(clean_orders_table(spark, folder))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact orders and approximate distinct customers per pay month."""
     from buyagain.operators.analytics import approx_distinct_customers_monthly as monthly
 
     return monthly(order_lines(spark, folder))
 
 
 def gap_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact histogram of days between consecutive purchases."""
     from buyagain.operators.analytics import gap_days_histogram as histogram
 
     return histogram(clean_orders_table(spark, folder))
 
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of purchase gaps."""
     from buyagain.operators.analytics import approx_gap_quantiles as quantiles
 
     return quantiles(clean_orders_table(spark, folder))
@@ -366,66 +418,77 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each held-out probability turned into a class at its run's threshold."""
     from buyagain.operators.metrics import apply_run_threshold
 
     return apply_run_threshold(_scores(spark, folder), _runs(spark, folder))
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of held-out rows classified correctly at 0.5, per run."""
     from buyagain.operators.metrics import accuracy as acc
 
     return acc(_scores(spark, folder), 0.5)
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of each run's held-out scores."""
     from buyagain.operators.metrics import roc_auc as auc
 
     return auc(_scores(spark, folder))
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned ROC AUC of each run, for runs with both classes."""
     from buyagain.operators.metrics import approx_roc_auc as auc
 
     return auc(_scores(spark, folder)).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts per run at 0.45."""
     from buyagain.operators.metrics import confusion_matrix as cm
 
     return cm(_scores(spark, folder), 0.45)
 
 
 def precision_recall_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard precision, recall and F1 per run at 0.45."""
     from buyagain.operators.metrics import precision_recall_f1_columns
 
     return confusion_matrix(spark, folder).select("run_id", *precision_recall_f1_columns())
 
 
 def precision_recall_f1_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The original scripts' ratios per run at 0.45, for comparison with their output."""
     from buyagain.operators.metrics import compat_ratio_columns
 
     return confusion_matrix(spark, folder).select("run_id", *compat_ratio_columns())
 
 
 def log_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean binary cross-entropy of each run's held-out scores."""
     from buyagain.operators.metrics import log_loss as ll
 
     return ll(_scores(spark, folder))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, precision and recall per run at nineteen thresholds."""
     from buyagain.operators.metrics import threshold_sweep as sweep
 
     return sweep(_scores(spark, folder))
 
 
 def evaluate_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model run scored on its held-out rows at its own threshold."""
     from buyagain.operators.metrics import evaluate_runs as evaluate
 
     return evaluate(_scores(spark, folder), _runs(spark, folder))
 
 
 def complete_scores(spark: SparkSession, folder: str, run_id: str = "gbt_cv_2013h1_a") -> DataFrame:
+    """A score for every known customer from one run's held-out scores, 0 when unscored."""
     from buyagain.operators.scoring import complete_scores as complete
 
     scores = _scores(spark, folder).where(F.col("run_id") == run_id).select("customer_id", F.col("p").alias("result"))
@@ -433,6 +496,7 @@ def complete_scores(spark: SparkSession, folder: str, run_id: str = "gbt_cv_2013
 
 
 def write_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The completed scores written as a sorted, headed CSV and read back."""
     from buyagain.sources.tables import write_scores as write
 
     path = new_location(spark, "scores_csv")
@@ -450,12 +514,14 @@ def _export_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's three time fields typed, with a count of present but invalid ones."""
     from buyagain.plans.ingest import parse_export_times
 
     return parse_export_times(_export_rows(spark, folder))
 
 
 def ingest_order_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export typed under a declared schema; failing rows quarantined (both written)."""
     from buyagain.plans.ingest import ingest_export
 
     result = ingest_export(
@@ -476,12 +542,14 @@ def _scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table as a numeric matrix: imputed predictors and missing flags."""
     from buyagain.models.assemble import assemble_features as assemble
 
     return assemble(_training(spark, folder))
 
 
 def select_rounds_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean held-out AUC per boosting round over five folds, and the chosen tree count."""
     from buyagain.models.boosted import select_rounds_cv as select
 
     return select(_training(spark, folder)).curve
@@ -497,10 +565,12 @@ def _fitted_trees(spark: SparkSession, folder: str, n_trees: int = 20):
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees fitted on all training rows: each training customer's probability and class."""
     return _fitted_trees(spark, folder).training
 
 
 def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow boosted trees stopped on validation log loss, scoring the scoring table."""
     from buyagain.models.boosted import fit_boosted_holdout as fit
     from buyagain.models.boosted import score
 
@@ -509,6 +579,7 @@ def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_neural_net(spark: SparkSession, folder: str) -> DataFrame:
+    """A 128-32-8 network on standardised features, scoring the scoring table."""
     from buyagain.models.boosted import score
     from buyagain.models.network import fit_neural_net as fit
 
@@ -516,12 +587,14 @@ def fit_neural_net(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted boosted trees applied to the scoring table."""
     from buyagain.models.boosted import score
 
     return score(_fitted_trees(spark, folder).model, _scoring(spark, folder))
 
 
 def rescore_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved boosted-tree pipeline reloaded and applied to the scoring table."""
     from pyspark.ml import PipelineModel
 
     from buyagain.models.boosted import score
@@ -532,6 +605,7 @@ def rescore_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal nodes splitting on each feature in the fitted trees."""
     from buyagain.models.boosted import split_importance as importance
 
     path = new_location(spark, "repurchase_model")
@@ -541,12 +615,14 @@ def split_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features by split count, most used first."""
     from buyagain.models.boosted import rank_features as rank
 
     return rank(split_importance(spark, folder))
 
 
 def repurchase_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job end to end: raw order lines to the completed, sorted score file."""
     from buyagain.plans.pipeline import repurchase_run as run
 
     return run(order_lines(spark, folder), new_location(spark, "repurchase_run")).scores
