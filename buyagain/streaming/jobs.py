@@ -189,6 +189,7 @@ def stream_daily_purchases(lines: DataFrame, folder: str, checkpoint: str) -> Da
             *columns, F.to_date("order_pay_time").alias("pay_date"), F.lit(batch_id).cast("long").alias(BATCH)
         )
         paid.write.mode("overwrite").partitionBy("pay_date", BATCH).option("partitionOverwriteMode", "dynamic").parquet(kept)
+        # The touched pay dates: at most one per calendar day in the batch, used for partition pruning.
         days = [r[0] for r in paid.select("pay_date").distinct().collect()]
         if not days:
             return
