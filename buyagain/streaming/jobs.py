@@ -320,7 +320,9 @@ def stream_customer_features(
     Each micro-batch merges its lines into the raw order table (smallest
     line_seq per order).  The file-order fills can carry a late line's values
     into other customers' orders, so the feature table is recomputed from the
-    merged orders and only rows that differ from the stored ones are written.
+    merged orders; only rows that differ from the stored ones are written, and
+    customers that left the table (their only order moved to another customer)
+    are deleted.
     """
     spark = lines.sparkSession
     raw_orders = UpsertLog(spark, orders_path, ["order_id"], ORDER_LINE_DDL)
@@ -332,8 +334,12 @@ def stream_customer_features(
         categories = tb.gender_categories(tb.history_features(orders, train_cutoff, None, with_label=False))
         fresh = tb.gender_indicators(tb.history_features(orders, score_cutoff, None, with_label=False), categories)
         stored = features.read(before_batch=batch_id)
-        changed = fresh if stored is None else fresh.exceptAll(stored.select(*fresh.columns))
-        features.write(changed, batch_id)
+        if stored is None:
+            features.write(fresh, batch_id)
+        else:
+            changed = fresh.exceptAll(stored.select(*fresh.columns))
+            gone = stored.select("customer_id").join(fresh.select("customer_id"), on="customer_id", how="left_anti")
+            features.write(changed, batch_id, deleted=gone)
 
     _for_each_batch(lines, merge, checkpoint)
     return features.read()

@@ -105,3 +105,13 @@ def test_repurchase_labels_and_new_customers(spark, log, run_dir):
     )
     assert sum(r["n_new_customers"] for r in new.collect()) == 5
     assert sum(r["n_lines"] for r in new.collect()) == 11
+
+
+def test_upsert_log_deletes_marked_keys(spark, run_dir):
+    from buyagain.streaming.tables import UpsertLog
+
+    table = UpsertLog(spark, os.path.join(run_dir, "t"), ["k"])
+    table.write(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
+    table.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1, deleted=spark.createDataFrame([(1,)], "k long"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2, "c")]
+    assert sorted(tuple(r) for r in table.read(before_batch=1).collect()) == [(1, "a"), (2, "b")]
