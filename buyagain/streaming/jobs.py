@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from buyagain.operators.cleaning import dedup_first
+from buyagain.functions.columns import listing_days
+from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
 from buyagain.plans import tables as tb
 from buyagain.plans.ingest import checked_rows, quarantine_part, typed_part
 from buyagain.schema import EXPORT_TEXT_SCHEMA, ORDER_LINE_SCHEMA
@@ -315,31 +316,82 @@ def stream_customer_features(
     score_cutoff: dt.date,
     train_cutoff: dt.date,
 ) -> DataFrame:
-    """Keep the scoring table current as batches land; changed customers are upserted each batch.
+    """Keep the scoring table current as batches land, rebuilding only the customers a batch affects.
 
     Each micro-batch merges its lines into the raw order table (smallest
-    line_seq per order).  The file-order fills can carry a late line's values
-    into other customers' orders, so the feature table is recomputed from the
-    merged orders; only rows that differ from the stored ones are written, and
-    customers that left the table (their only order moved to another customer)
-    are deleted.
+    line_seq per order).  Of the file-order fills only the gender feeds the
+    scoring table, so the gender fill is redone over the narrow (order,
+    position, customer, gender) columns and compared with the stored fill: a
+    late line can change the filled gender of other customers' orders.  The
+    affected customers are those of merged orders and of orders whose filled
+    gender or customer changed; their features are rebuilt and upserted, and
+    customers left without history orders are deleted.  When the training
+    gender categories change, every customer is rebuilt.
     """
     spark = lines.sparkSession
     raw_orders = UpsertLog(spark, orders_path, ["order_id"], ORDER_LINE_DDL)
+    fills = UpsertLog(
+        spark, f"{features_path}_gender_fill", ["order_id"], "order_id bigint, customer_id bigint, customer_gender int"
+    )
+    modes = UpsertLog(spark, f"{features_path}_training_modes", ["customer_id"], "customer_id bigint, gender_mode int")
+    vocab = UpsertLog(spark, f"{features_path}_categories", ["name"], "name string, codes string")
     features = UpsertLog(spark, features_path, ["customer_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_clean_orders(raw_orders, batch, batch_id)
-        orders = tb.prepare_orders(missing_as_null(raw_orders.read()))
-        categories = tb.gender_categories(tb.history_features(orders, train_cutoff, None, with_label=False))
-        fresh = tb.gender_indicators(tb.history_features(orders, score_cutoff, None, with_label=False), categories)
-        stored = features.read(before_batch=batch_id)
-        if stored is None:
-            features.write(fresh, batch_id)
+        merged = spark.read.parquet(f"{raw_orders.path}/{BATCH}={batch_id}").select("customer_id")
+        current = missing_as_null(raw_orders.read())
+        narrow = current.select("order_id", "line_seq", "customer_id", "customer_gender")
+        filled = (
+            fill_in_order(narrow, ["customer_gender"], (), "line_seq", block_rows=block_size(narrow, "line_seq"))
+            .select("order_id", "customer_id", "customer_gender")
+            .persist()
+        )
+        stored_fill = fills.read(before_batch=batch_id)
+        if stored_fill is None:
+            moved = filled
+            touched = filled.select("customer_id")
         else:
-            changed = fresh.exceptAll(stored.select(*fresh.columns))
-            gone = stored.select("customer_id").join(fresh.select("customer_id"), on="customer_id", how="left_anti")
-            features.write(changed, batch_id, deleted=gone)
+            moved = filled.exceptAll(stored_fill)
+            touched = moved.select("customer_id").unionByName(stored_fill.exceptAll(filled).select("customer_id"))
+        fills.write(moved, batch_id)
+        affected = touched.unionByName(merged).where(F.col("customer_id").isNotNull()).distinct().persist()
+
+        def clean(orders: DataFrame) -> DataFrame:
+            with_fill = orders.drop("customer_gender").join(filled.select("order_id", "customer_gender"), "order_id")
+            return fill_constant(with_fill).withColumns(
+                {
+                    "order_pay_date": F.to_date("order_pay_time"),
+                    "goods_time": listing_days("goods_list_time", "goods_delist_time"),
+                }
+            )
+
+        affected_orders = clean(current.join(affected, on="customer_id", how="left_semi"))
+        train_modes = tb.history_features(affected_orders, train_cutoff, None, with_label=False).select(
+            "customer_id", "gender_mode"
+        )
+        modes.write(
+            train_modes, batch_id, deleted=affected.join(train_modes, on="customer_id", how="left_anti")
+        )
+        categories = sorted(
+            int(r[0]) for r in modes.read().where(F.col("gender_mode").isNotNull()).select("gender_mode").distinct()
+            .limit(1000).collect()
+        )
+        codes = ",".join(str(c) for c in categories)
+        before = vocab.read(before_batch=batch_id)
+        previous = None if before is None else (before.first() or [None, None])[1]
+        vocab.write(spark.createDataFrame([("gender", codes)], "name string, codes string"), batch_id)
+        if previous is not None and previous != codes:
+            rebuild, scope = clean(current.where(F.col("customer_id").isNotNull())), current.select("customer_id")
+        else:
+            rebuild, scope = affected_orders, affected
+        fresh = tb.gender_indicators(tb.history_features(rebuild, score_cutoff, None, with_label=False), categories)
+        gone = scope.where(F.col("customer_id").isNotNull()).distinct().join(
+            fresh.select("customer_id"), on="customer_id", how="left_anti"
+        )
+        features.write(fresh, batch_id, deleted=gone)
+        affected.unpersist()
+        filled.unpersist()
 
     _for_each_batch(lines, merge, checkpoint)
     return features.read()
