@@ -1,8 +1,8 @@
 """Boosted trees: fitting, tree-count selection by cross-validated AUC, and early stopping on log loss.
 
-MLlib boosts on first-order gradients, so the settings carry over from the
-original script approximately: depth 5, step 0.1, row and feature sampling
-0.8, seed 27; its minimum child weight 8 becomes at least 32 rows per node (a
+MLlib boosts on first-order gradients, so settings written for second-order
+boosting carry over approximately: depth 5, step 0.1, row and feature sampling
+0.8, seed 27; a minimum child weight of 8 becomes at least 32 rows per node (a
 row's logistic Hessian is at most 0.25).
 
 Per-round curves come from one fit per fold: each tree's prediction on the

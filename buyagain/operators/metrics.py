@@ -55,7 +55,7 @@ def precision_recall_f1_columns(tn: str = "tn", fp: str = "fp", fn: str = "fn",
 
 
 def compat_ratio_columns() -> list[Column]:
-    """The original script's ratios: specificity captioned as recall, TN/(TN+TP) as precision, and their F1."""
+    """Compatibility ratios: specificity captioned as recall, TN/(TN+TP) as precision, and their F1."""
     ref_recall = ratio(F.col("tn"), F.col("tn") + F.col("fp"))
     ref_prec = ratio(F.col("tn"), F.col("tn") + F.col("tp"))
     return [

@@ -93,7 +93,7 @@ def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer attributes carried forward in file order across the whole log, as the original scripts did."""
+    """Customer attributes carried forward in file order across the whole log, the compatibility behaviour."""
     block_rows = _block_rows(spark, folder)
     filled = cl.forward_fill(_deduped(spark, folder), ATTRIBUTE_COLUMNS, "line_seq", block_rows=block_rows)
     return filled.select("order_id", "line_seq", *ATTRIBUTE_COLUMNS)
@@ -346,12 +346,12 @@ def scoring_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_table_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table exactly as the original scripts built it, leak included."""
+    """The compatibility training table: whole-log cadence (label leak) and open label window included."""
     return tb.training_table_compat(clean_orders_table(spark, folder), lb.TRAIN_CUTOFF)
 
 
 def scoring_table_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The scoring table exactly as the original scripts built it."""
+    """The compatibility scoring table: whole-log cadence, encoder refitted on the table."""
     return tb.scoring_table_compat(clean_orders_table(spark, folder), lb.SCORE_CUTOFF)
 
 
@@ -460,7 +460,7 @@ def precision_recall_f1(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def precision_recall_f1_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The original scripts' ratios per run at 0.45, for comparison with their output."""
+    """The compatibility ratios per run at 0.45 (specificity, TN/(TN+TP) and their F1), for comparing old figures."""
     from buyagain.operators.metrics import compat_ratio_columns
 
     return confusion_matrix(spark, folder).select("run_id", *compat_ratio_columns())

@@ -4,12 +4,12 @@
 reads its written result, so the deduplication and the file-order fills run
 once however many windows and tables are built from it.
 
-Feature tables come in two flavours.  The default one corrects the defects of
-the original script: cadence from history only (the whole-log cadence reveals
+Feature tables come in two flavours.  The default one avoids the defects of
+a naive build: cadence from history only (the whole-log cadence reveals
 the label), a label window of exactly ``horizon_days`` days, one recency anchor,
 and gender indicators by value with the categories fitted on training rows.
-``compat=True`` reproduces the script's own table, defects included, for
-comparing against its figures.
+``training_table_compat`` and ``scoring_table_compat`` keep those defects, for
+comparing against figures that were produced with them.
 """
 
 from __future__ import annotations
@@ -238,7 +238,7 @@ def _compat_table(orders: DataFrame, cutoff: dt.date, with_label: bool, anchor:
 
 
 def training_table_compat(orders: DataFrame, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
-    """The training table as the original script builds it, defects included.
+    """The compatibility training table, defects included, for comparing with figures built that way.
 
     Whole-log cadence (a label leak), an open-ended label window, recency from
     the first pay date after the cutoff, null status counts for customers with
@@ -249,7 +249,7 @@ def training_table_compat(orders: DataFrame, cutoff: dt.date = TRAIN_CUTOFF) ->
 
 
 def scoring_table_compat(orders: DataFrame, cutoff: dt.date = SCORE_CUTOFF) -> DataFrame:
-    """The scoring table as the original script builds it: whole-log cadence and an encoder refitted here."""
+    """The compatibility scoring table: whole-log cadence and an encoder refitted on this table."""
     return _compat_table(orders, cutoff, False, None)
 
 
