@@ -33,3 +33,14 @@ def test_feature_aggregates_have_no_single_partition_exchange(spark, data_dir):
     for name in ("customer_features", "purchase_cadence", "purchase_sequence", "first_purchase"):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().sparkPlan().toString()
         assert "SinglePartition" not in plan, name
+
+
+def test_history_filter_and_columns_reach_the_scan(spark, data_dir):
+    from buyagain.operators.labels import TRAIN_CUTOFF
+    from buyagain.plans import tables as tb
+
+    orders = jobs.clean_orders_table(spark, os.path.join(data_dir, "sf0.001"))
+    plan = tb.training_table(orders, TRAIN_CUTOFF, 180)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "LessThanOrEqual(order_pay_date" in scan
+    assert "customer_city" not in scan and "order_detail_status" not in scan
