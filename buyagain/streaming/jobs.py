@@ -7,9 +7,9 @@ where it stopped.  Every job runs with ``trigger(availableNow=True)``: it
 processes what has landed, in as many micro-batches as ``max_files_per_trigger``
 allows, and stops; scheduled again, it picks up new files only.
 
-Exactly-once results come from two mechanisms: Spark's file sink and state
-store (order deduplication, running per-customer counts), and batch-numbered
-idempotent upserts for tables maintained in ``foreachBatch``.
+Exactly-once results come from Spark's checkpointed source offsets and state
+store, and from batch-numbered writes: every micro-batch writes its output to
+its own folder or upsert batch, which a replay of that micro-batch overwrites.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from buyagain.functions.columns import listing_days
 from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
@@ -63,42 +61,34 @@ def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], che
 # ----------------------------------------------------------------------------- order deduplication
 
 
-def first_line_by_arrival() -> Callable:
-    """The keyed state function of order deduplication.
-
-    It is built here as a closure so that it travels to the Python workers by
-    value, needing nothing but pandas there.
-    """
-
-    def first_line(key, batches, state):
-        frames = list(batches)
-        if state.exists:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(["batch_date", "line_seq"], kind="stable").iloc[:1]
-        state.update((True,))
-        yield rows
-
-    return first_line
-
-
 def stream_order_dedup(lines: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Each order once: the line with the smallest (batch_date, line_seq), appended to a Parquet table.
 
-    The keyed state remembers which orders were emitted; the file sink and the
-    checkpoint make the output exactly-once across stops and restarts.  Lines
-    arrive in batch order, so an order's first micro-batch holds its first line.
+    A streaming aggregation keeps, per order, its smallest line and the first
+    and last micro-batch times it was seen, in Spark's state store.  Lines
+    arrive in batch order, so an order's first micro-batch already holds its
+    first line; each micro-batch appends only the orders seen for the first
+    time (first seen = last seen), into its own folder, which a replay of the
+    same micro-batch overwrites.  Everything runs in the JVM.
     """
-    deduped = lines.groupBy("order_id").applyInPandasWithState(
-        first_line_by_arrival(),
-        outputStructType=ORDER_LINE_SCHEMA,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    columns = ORDER_LINE_SCHEMA.fieldNames()
+    rest = [c for c in columns if c not in ("batch_date", "line_seq", "order_id")]
+    firsts = (
+        lines.withColumn("_seen", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(
+            F.min(F.struct("batch_date", "line_seq", *rest)).alias("_first"),
+            F.min("_seen").alias("_first_seen"),
+            F.max("_seen").alias("_last_seen"),
+        )
     )
-    _run(deduped.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
-    return lines.sparkSession.read.schema(ORDER_LINE_SCHEMA).parquet(out_path)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("order_id", "_first.*")
+        new.select(*columns).write.mode("overwrite").parquet(f"{out_path}/{BATCH}={int(batch_id)}")
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    return lines.sparkSession.read.parquet(out_path).select(*columns)
 
 
 # ----------------------------------------------------------------------------- running per-customer counts
