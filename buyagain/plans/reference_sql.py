@@ -310,14 +310,14 @@ SELECT customer_id, max(order_pay_date) AS last_pay_date,
 FROM hist GROUP BY customer_id"""
 )
 
-def _feature_sql(cutoff: str, source: str, gap_from_clean: bool = False) -> str:
+def _feature_sql(cutoff: str, source: str, gap_from_clean: bool = False, gaps: str = "hgaps") -> str:
     """Per-customer features of ``source`` (orders on or before ``cutoff``), before gender encoding."""
     if gap_from_clean:
         gap = "max(gap_days_sum) AS gap_days_sum, max(gap_days_per_order) AS gap_days_per_order"
     else:
         gap = (
-            "CAST(coalesce((SELECT sum(gp.gap_days) FROM hgaps gp WHERE gp.customer_id = s.customer_id), 0) AS BIGINT)"
-            " AS gap_days_sum, coalesce((SELECT sum(gp.gap_days) FROM hgaps gp WHERE gp.customer_id = s.customer_id), 0)"
+            f"CAST(coalesce((SELECT sum(gp.gap_days) FROM {gaps} gp WHERE gp.customer_id = s.customer_id), 0) AS BIGINT)"
+            f" AS gap_days_sum, coalesce((SELECT sum(gp.gap_days) FROM {gaps} gp WHERE gp.customer_id = s.customer_id), 0)"
             " / count(*) AS gap_days_per_order"
         )
     return f"""
@@ -688,3 +688,37 @@ SELECT bin_lower, CAST(bin_upper AS INTEGER) AS bin_upper,
     / (SELECT count(*) FROM g) END AS share
 FROM bins""",
 )
+
+
+# Training tables at the month-ends of January to June 2013, each with its own 180-day label window.
+_BACKTEST_CUTOFFS = [
+    ("2013-01-31", "2013-07-30"),
+    ("2013-02-28", "2013-08-27"),
+    ("2013-03-31", "2013-09-27"),
+    ("2013-04-30", "2013-10-27"),
+    ("2013-05-31", "2013-11-27"),
+    ("2013-06-30", "2013-12-27"),
+]
+
+
+def _backtest_ctes(k: int, cutoff: str, label_end: str) -> str:
+    return (
+        f"\nhist{k} AS (SELECT * FROM clean WHERE order_pay_date <= DATE '{cutoff}'),"
+        + _history_gaps(f"hgaps{k}", f"hist{k}")
+        + ","
+        + _mode_cte(f"gm{k}", "customer_gender", f"hist{k}")
+        + f",\nfeat{k} AS ({_feature_sql(cutoff, f'hist{k}', gaps=f'hgaps{k}')}\n),"
+        + f"\nlab{k} AS (SELECT customer_id, 1 AS label FROM clean WHERE order_pay_date > DATE '{cutoff}'"
+        + f" AND order_pay_date <= DATE '{label_end}' GROUP BY customer_id)"
+    )
+
+
+BACKTEST_TRAINING_TABLES_SQL = _with(
+    _CLEAN + "," + ",".join(_backtest_ctes(k, c, e) for k, (c, e) in enumerate(_BACKTEST_CUTOFFS)),
+    "\nUNION ALL\n".join(
+        f"SELECT DATE '{c}' AS cutoff_date, {_FEATURE_NAMES}, {_flags(f'gm{k}.mode_value', 'customer_gender', (0, 1, 2))}, "
+        f"CAST(coalesce(lab{k}.label, 0) AS INTEGER) AS label FROM feat{k} JOIN gm{k} USING (customer_id) "
+        f"LEFT JOIN lab{k} USING (customer_id)"
+        for k, (c, _) in enumerate(_BACKTEST_CUTOFFS)
+    ),
+)
