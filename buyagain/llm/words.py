@@ -137,3 +137,14 @@ class Memo:
             )
             at = np.searchsorted(self.keys, keys)
         return self.starts[at], self.lengths[at]
+
+
+_kept: dict[str, object] = {}
+
+
+def kept_in_worker(name: str, value: object) -> object:
+    """The first value of that name in this Python worker, so that its memo serves later tasks; others are let go."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = value
+    return _kept[name]
