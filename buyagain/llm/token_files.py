@@ -22,7 +22,7 @@ ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
     "orc.row.index.stride": "10000",
-    "orc.stripe.size": str(64 << 20),
+    "orc.stripe.size": str(32 << 20),
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
@@ -64,7 +64,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             lists = batch.column("tokens")
             bounds = lists.offsets.to_numpy()
-            raw = memoryview(lists.values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
+            raw = memoryview(lists.values.to_numpy().view("<u4")).cast("B")  # no copy: batches can be large
             sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64()), batch.column("file")],

@@ -7,6 +7,7 @@ white-space character ahead of each word, and every distinct piece is encoded on
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -58,10 +59,13 @@ class Encoder:
             text = raw.tobytes()
 
             def make(new, text=text, starts=starts, ends=ends, first=first):
-                spans = [text[starts[i] : ends[i]].decode() for i in first[new]]
-                found = [x.ids for x in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
-                lengths = np.fromiter(map(len, found), np.int64, len(found))
-                return np.fromiter((x for ids in found for x in ids), np.uint32, int(lengths.sum())), lengths
+                ids, lengths = array("I"), []
+                for a in range(0, len(new), 4096):  # the library's result objects are large
+                    spans = [text[starts[i] : ends[i]].decode() for i in first[new[a : a + 4096]]]
+                    for found in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False):
+                        ids.extend(found.ids)
+                        lengths.append(len(found))
+                return np.frombuffer(ids, np.uint32), np.array(lengths, np.int64)
 
             at, lengths = self.memo.find(keys, make)
             at, lengths = at[back], lengths[back]
