@@ -7,7 +7,7 @@ a word shares most n-grams with the known one, so it gets nearly the same vector
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -81,28 +81,38 @@ def train(texts: list[str], toxic: np.ndarray, share: float, size: int = 2, step
         per_text = np.bincount(text, minlength=len(offsets) - 1)
         key = np.repeat(text, n) * BUCKETS + found
         keys, back = np.unique(key, return_inverse=True)
-        weights.append(np.bincount(back, np.repeat(1 / (n * per_text[text]), n)))
-        grams.append(keys % BUCKETS)
-        owners.append(keys // BUCKETS + row)
+        weights.append(np.bincount(back, np.repeat(1 / (n * per_text[text]), n)).astype(np.float32))
+        grams.append((keys % BUCKETS).astype(np.int32))
+        owners.append((keys // BUCKETS + row).astype(np.int32))
     draw = np.random.default_rng(seed)
-    grams, weight, owner = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (grams, weights, owners))
     # An n-gram of one or two texts would only learn to recognise those texts.
-    spread = np.bincount(grams, minlength=BUCKETS)[grams] >= least_texts
-    weight, owner = weight[spread], owner[spread]
-    used, gram = np.unique(grams[spread], return_inverse=True)
+    spread = np.zeros(BUCKETS, np.int64)
+    for some in grams:
+        spread += np.bincount(some, minlength=BUCKETS)
+    used = np.flatnonzero(spread >= least_texts)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[used] = np.arange(len(used))
+    for i, some in enumerate(grams):
+        kept = place[some] >= 0
+        grams[i], weights[i], owners[i] = place[some[kept]], weights[i][kept], owners[i][kept]
+
+    def summed(by: list[np.ndarray], size: int, values: Callable[[int], np.ndarray]) -> np.ndarray:
+        """Sums by group, run by run, so that the driver needs little memory beyond the rows themselves."""
+        return sum((np.bincount(group, values(i), size) for i, group in enumerate(by)), np.zeros(size))
+
     scale = 20.0  # texts are means of hundreds of words, so single words need large vectors
     values = [draw.normal(0, 0.1, (len(used), size)), draw.normal(0, 0.3, (size, 2)), np.zeros(2)]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
     truth = np.eye(2)[toxic.astype(int)]
     for step in range(1, steps + 1):
         e, w, b = values
-        mean = scale * np.stack([np.bincount(owner, weight * e[gram, i], len(texts)) for i in range(size)], axis=1)
+        mean = scale * np.stack([summed(owners, len(texts), lambda r: weights[r] * e[grams[r], i]) for i in range(size)], axis=1)
         logits = mean @ w + b
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         slope = (chance / chance.sum(axis=1, keepdims=True) - truth) / len(texts)
         pull = scale * slope @ w.T
         slopes = [
-            np.stack([np.bincount(gram, weight * pull[owner, i], len(used)) for i in range(size)], axis=1) + decay * e,
+            np.stack([summed(grams, len(used), lambda r: weights[r] * pull[owners[r], i]) for i in range(size)], axis=1) + decay * e,
             mean.T @ slope,
             slope.sum(axis=0),
         ]
