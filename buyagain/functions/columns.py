@@ -72,7 +72,7 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Times: YYYY-MM-DD HH:MM:SS, YYYY/MM/DD HH:MM:SS or YYYY-MM-DDTHH:MM:SS.
 _TIME_TEXT = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T]|[0-9]{4}/[0-9]{2}/[0-9]{2} )[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T]|[0-9]{4}/[0-9]{2}/[0-9]{2} )[0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 )
 
 

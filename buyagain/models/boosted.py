@@ -92,11 +92,14 @@ class RoundSelection:
     chosen: int
 
 
-def _best_round(means: list[tuple[int, float]]) -> int:
+def best_round(means: list[tuple[int, float | None]], patience: int) -> int:
+    """The best round before the first ``patience`` rounds in a row without a higher mean."""
     best, best_auc = 1, float("-inf")
     for r, auc in means:
         if auc is not None and auc > best_auc:
             best, best_auc = r, auc
+        elif r - best >= patience:
+            break
     return best
 
 
@@ -133,7 +136,7 @@ def select_rounds_cv(
         mean_curve = all_curves.groupBy("round").agg(F.avg("auc").alias("mean_test_auc"))
         # The curve has one row per round: a metric curve, small by construction.
         points = sorted((r["round"], r["mean_test_auc"]) for r in mean_curve.collect())
-        best = _best_round(points)
+        best = best_round(points, patience)
         last = min(best + patience, max_rounds)
         if last <= m or m >= max_rounds:
             break
@@ -196,8 +199,9 @@ def fit_boosted_holdout(
     stages = assembler_stages(fit_rows, predictors)
     prep = Pipeline(stages=stages).fit(fit_rows)
     model = boosted_trees(max_rounds, step=step, depth=depth).fit(prep.transform(fit_rows))
-    train_loss = model.evaluateEachIteration(prep.transform(fit_rows))
-    valid_loss = model.evaluateEachIteration(prep.transform(valid_rows))
+    # MLlib evaluates twice the log loss.
+    train_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(fit_rows))]
+    valid_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(valid_rows))]
     best, best_loss, since = 1, float("inf"), 0
     for r, loss in enumerate(valid_loss, start=1):
         if loss < best_loss:

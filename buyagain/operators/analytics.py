@@ -90,10 +90,10 @@ def approx_distinct_customers_monthly(lines: DataFrame, rsd: float = 0.01) -> Da
     """Per pay month: exact distinct orders and a HyperLogLog++ estimate of distinct customers."""
     paid = lines.where(F.col("order_pay_time").isNotNull())
     month = F.trunc(F.to_date("order_pay_time"), "month").alias("pay_month")
-    return paid.groupBy(month).agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-    )
+    # Apart, because an exact distinct count beside the sketch would give every order a sketch of its own.
+    orders = paid.groupBy(month).agg(F.count_distinct("order_id").alias("n_orders"))
+    customers = paid.groupBy(month).agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+    return orders.join(customers, "pay_month")
 
 
 def approx_gap_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -119,9 +119,9 @@ def leak_audit(table: DataFrame) -> DataFrame:
     )
 
 
-# Lower edges of the gap histogram bins in days: same or next day, within a week, two weeks, a month,
+# Lower edges of the gap histogram bins in plain days between purchases: same or next day, within a week, two weeks, a month,
 # two months, a quarter, half a year, a year, and longer.
-GAP_BIN_EDGES = (1, 2, 8, 15, 31, 61, 91, 181, 366)
+GAP_BIN_EDGES = (0, 2, 8, 15, 31, 61, 91, 181, 366)
 
 
 def gap_days_histogram(orders: DataFrame, edges: tuple[int, ...] = GAP_BIN_EDGES) -> DataFrame:
@@ -132,9 +132,10 @@ def gap_days_histogram(orders: DataFrame, edges: tuple[int, ...] = GAP_BIN_EDGES
     edge list, so binning is a single global aggregate of per-bin counts.
     """
     gaps = purchase_sequence(orders).where(F.col("gap_days") > 0)
+    days = F.col("gap_days") - 1  # gaps carry one day more than the dates are apart
     bin_index = F.lit(0)
     for i, edge in enumerate(edges[1:], start=1):
-        bin_index = F.when(F.col("gap_days") >= edge, F.lit(i)).otherwise(bin_index)
+        bin_index = F.when(days >= edge, F.lit(i)).otherwise(bin_index)
     counts = gaps.agg(*[F.count_if(bin_index == i).alias(f"b{i}") for i in range(len(edges))])
     total = sum(F.col(f"b{i}") for i in range(len(edges)))
     rows = F.array(

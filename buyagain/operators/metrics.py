@@ -121,7 +121,7 @@ def roc_auc(
         F.sum("_pos").cast("long").alias("n_pos"), F.sum("_neg").cast("long").alias("n_neg"), F.sum(wins).alias("_wins")
     )
     return out.select(
-        *group, "n_pos", "n_neg", ratio(F.col("_wins"), F.col("n_pos") * F.col("n_neg")).alias("auc")
+        *group, "n_pos", "n_neg", ratio(F.col("_wins"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc")
     )
 
 
@@ -139,7 +139,7 @@ def approx_roc_auc(
     out = bins.groupBy(*group).agg(
         F.sum("_pos").cast("long").alias("n_pos"), F.sum("_neg").cast("long").alias("n_neg"), F.sum(wins).alias("_wins")
     )
-    return out.select(*group, "n_pos", "n_neg", ratio(F.col("_wins"), F.col("n_pos") * F.col("n_neg")).alias("auc"))
+    return out.select(*group, "n_pos", "n_neg", ratio(F.col("_wins"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc"))
 
 
 def threshold_sweep(

@@ -677,9 +677,9 @@ PARSE_TIMESTAMPS_SQL = _with(
 GAP_DAYS_HISTOGRAM_SQL = _with(
     _CLEAN
     + """,
-bins AS (SELECT * FROM (VALUES (1, 1), (2, 7), (8, 14), (15, 30), (31, 60), (61, 90), (91, 180), (181, 365),
+bins AS (SELECT * FROM (VALUES (0, 1), (2, 7), (8, 14), (15, 30), (31, 60), (61, 90), (91, 180), (181, 365),
                                (366, NULL)) b(bin_lower, bin_upper)),
-g AS (SELECT gap_days FROM gaps WHERE gap_days > 0)""",
+g AS (SELECT gap_days - 1 AS gap_days FROM gaps WHERE gap_days > 0)""",
     """
 SELECT bin_lower, CAST(bin_upper AS INTEGER) AS bin_upper,
   (SELECT count(*) FROM g WHERE gap_days >= bin_lower AND (bin_upper IS NULL OR gap_days <= bin_upper)) AS n_gaps,

@@ -185,7 +185,7 @@ def gender_categories(training: DataFrame) -> list[int]:
     The vocabulary is at most the gender domain, so it is collected like any
     fitted encoder's vocabulary.
     """
-    rows = training.where(F.col("gender_mode").isNotNull()).select("gender_mode").distinct().limit(1000).collect()
+    rows = training.where(F.col("gender_mode").isin(*fb.GENDER_CODES)).select("gender_mode").distinct().collect()
     return sorted(int(r[0]) for r in rows)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from buyagain.functions.columns import listing_days
 from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
+from buyagain.operators.features import GENDER_CODES
 from buyagain.plans import tables as tb
 from buyagain.plans.ingest import checked_rows, quarantine_part, typed_part
 from buyagain.schema import EXPORT_TEXT_SCHEMA, ORDER_LINE_SCHEMA
@@ -364,8 +365,8 @@ def stream_customer_features(
             train_modes, batch_id, deleted=affected.join(train_modes, on="customer_id", how="left_anti")
         )
         categories = sorted(
-            int(r[0]) for r in modes.read().where(F.col("gender_mode").isNotNull()).select("gender_mode").distinct()
-            .limit(1000).collect()
+            int(r[0]) for r in modes.read().where(F.col("gender_mode").isin(*GENDER_CODES)).select("gender_mode").distinct()
+            .collect()
         )
         codes = ",".join(str(c) for c in categories)
         before = vocab.read(before_batch=batch_id)
