@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyagain.operators.cadence import HORIZON_DAYS, purchase_sequence
@@ -11,40 +11,43 @@ from buyagain.operators.cadence import HORIZON_DAYS, purchase_sequence
 def order_log_quality(raw: DataFrame) -> DataFrame:
     """Count each kind of dirt in the raw log (NaN not yet turned into null): one row per check.
 
-    Each check is an aggregate over the log or over a de-duplicated key set,
-    yielding one (check, n) row; the rows are stacked with a union.
+    One aggregate per key (line, order, customer) serves all checks on that key.
     """
-    def check(df: DataFrame, name: str, value) -> DataFrame:
-        return df.agg(value.cast("long").alias("n")).select(F.lit(name).alias("check"), "n")
-
-    nan_cells = sum(
-        (F.count_if(F.isnan(F.col(c)))) for c in ("goods_price", "order_total_discount", "order_detail_amount")
+    nan_cells = sum(F.count_if(F.isnan(c)) for c in ("goods_price", "order_total_discount", "order_detail_amount"))
+    lines = raw.groupBy("line_seq").agg(
+        (F.count(F.lit(1)) - 1).alias("_copies"),
+        nan_cells.alias("_nan"),
+        F.max(F.col("goods_delist_time") < F.col("goods_list_time")).alias("_negative"),
+        F.max(F.datediff("batch_date", F.to_date("order_pay_time")) > 1).alias("_late"),
     )
-    lines = raw.dropDuplicates(["line_seq"])
-    orders = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.max(F.col("customer_id").isNull().cast("int")).alias("_null_customer"),
-        F.max(F.col("order_pay_time").isNull().cast("int")).alias("_null_time"),
+    orders = raw.groupBy("order_id").agg(
+        (F.min("line_seq") < F.max("line_seq")).alias("_several"),
+        F.max(F.col("customer_id").isNull()).alias("_no_customer"),
+        F.max(F.col("order_pay_time").isNull()).alias("_no_time"),
     )
-    genders = (
-        raw.where(F.col("customer_id").isNotNull() & F.col("customer_gender").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.min("customer_gender").alias("_lo"), F.max("customer_gender").alias("_hi"))
+    genders = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        (F.min("customer_gender") < F.max("customer_gender")).alias("_several")
     )
-    checks = [
-        check(raw, "repeated_lines", F.count(F.lit(1)) - F.count_distinct("line_seq")),
-        check(orders, "multi_line_orders", F.count_if(F.col("_lines") >= 2)),
-        check(orders, "null_customer_orders", F.count_if(F.col("_null_customer") == 1)),
-        check(orders, "null_pay_time_orders", F.count_if(F.col("_null_time") == 1)),
-        check(raw, "nan_values", nan_cells),
-        check(lines, "negative_listing_lines", F.count_if(F.col("goods_delist_time") < F.col("goods_list_time"))),
-        check(lines, "late_lines", F.count_if(F.datediff("batch_date", F.to_date("order_pay_time")) > 1)),
-        check(genders, "customers_with_several_genders", F.count_if(F.col("_lo") != F.col("_hi"))),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+
+    def checks(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        one_row = df.agg(*[F.coalesce(n, F.lit(0)).cast("long").alias(name) for name, n in counts.items()])
+        return one_row.select(
+            F.inline(F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("n")) for name in counts]))
+        )
+
+    of_lines = {
+        "repeated_lines": F.sum("_copies"),
+        "nan_values": F.sum("_nan"),
+        "negative_listing_lines": F.count_if("_negative"),
+        "late_lines": F.count_if("_late"),
+    }
+    of_orders = {
+        "multi_line_orders": F.count_if("_several"),
+        "null_customer_orders": F.count_if("_no_customer"),
+        "null_pay_time_orders": F.count_if("_no_time"),
+    }
+    of_customers = {"customers_with_several_genders": F.count_if("_several")}
+    return checks(lines, of_lines).union(checks(orders, of_orders)).union(checks(genders, of_customers))
 
 
 def repurchase_labels(orders: DataFrame, horizon_days: int = HORIZON_DAYS, key: str = "customer_id") -> DataFrame:

@@ -15,6 +15,7 @@ the gaps of a customer add up to (last date - first date) + purchases - 1.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,10 +93,19 @@ def first_purchase(orders: DataFrame, key: str = "customer_id", ts: str = "order
     )
 
 
-def repeat_purchases(orders: DataFrame, key: str = "customer_id", ts: str = "order_pay_time") -> DataFrame:
-    """Orders strictly later than the customer's earliest pay time; every order at that instant goes."""
+def repeat_purchases(
+    orders: DataFrame,
+    key: str = "customer_id",
+    ts: str = "order_pay_time",
+    stage: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> DataFrame:
+    """Orders strictly later than the customer's earliest pay time; every order at that instant goes.
+
+    ``stage`` may write the table of earliest times: only against a written
+    table can adaptive execution split a very large customer in the join.
+    """
     dated = orders.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    earliest = dated.groupBy(key).agg(F.min(ts).alias("_first_time"))
+    earliest = stage(dated.groupBy(key).agg(F.min(ts).alias("_first_time")))
     return (
         dated.join(earliest, on=key, how="inner")
         .where(F.col(ts) > F.col("_first_time"))

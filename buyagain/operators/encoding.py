@@ -1,13 +1,13 @@
 """Category encodings: text-ordered codes and one-hot indicators.
 
-Codes are ranked over the table's distinct category texts.  The distinct table
-is as small as the category domain, so the rank window over it is cheap and the
-join back is broadcast by adaptive execution once its size is known.
+Codes are ranked over the table's distinct category texts.  The sorted texts are
+one array, as small as the category domain, and a row's code is its text's place
+in it, so rows are never shuffled by category.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MISSING_TEXT = "nan"
@@ -22,11 +22,11 @@ def label_encode(df: DataFrame, col: str, text_col: str | None = None, code_col:
     """Add the text of ``col`` and its 0-based rank among the table's distinct texts, in code-point order."""
     text_col = text_col or f"{col}_text"
     code_col = code_col or f"{col}_code"
-    texts = df.select(category_text(F.col(col)).alias(text_col))
-    vocab = texts.distinct().withColumn(
-        code_col, (F.dense_rank().over(Window.orderBy(F.col(text_col).asc())) - 1).cast("int")
+    text = category_text(F.col(col))
+    vocabulary = df.agg(F.sort_array(F.collect_set(text))).scalar()
+    return df.withColumn(text_col, text).withColumn(
+        code_col, (F.array_position(vocabulary, F.col(text_col)) - 1).cast("int")
     )
-    return df.withColumn(text_col, category_text(F.col(col))).join(vocab, on=text_col, how="left")
 
 
 def one_hot(code: Column, n_codes: int, prefix: str) -> list[Column]:

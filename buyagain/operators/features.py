@@ -18,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyagain.operators.cadence import gap_sum_expr
-
 # Gender codes of the customer record.
 GENDER_CODES = (0, 1, 2)
 # Value ranges of the categorical order columns counted by ``category_counts``.
@@ -85,13 +83,6 @@ def mode_block(col: str, cond: Column | None = None, name: str | None = None) ->
     return [F.mode(_v(col, cond), True).alias(name or f"{col}_mode")]
 
 
-def cadence_block(cond: Column | None = None) -> list[Column]:
-    """Summed purchase gaps and gaps per order over the selected orders."""
-    ts = _v("order_pay_time", cond)
-    _, gap_sum, per_order = gap_sum_expr(ts, _n(cond))
-    return [gap_sum.alias("gap_days_sum"), per_order.alias("gap_days_per_order")]
-
-
 def per_customer(df: DataFrame, blocks: Sequence[Column], key: str = "customer_id") -> DataFrame:
     """Run the given aggregate blocks in one group-by over non-null customers."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*blocks)

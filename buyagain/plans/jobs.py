@@ -9,7 +9,6 @@ them reads that written table.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +34,19 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_orders(spark, table_path(folder, "order_lines"))
 
 
-def _source_stamp(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
-        return ()
+def _source_stamp(spark: SparkSession, path: str) -> tuple:
+    """Location, latest change and size of a table's files, on whatever storage holds it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = files.getFileStatus(where)
+    parts = files.listStatus(where) if status.isDirectory() else [status]
+    return (status.getPath().toString(), max((p.getModificationTime() for p in parts), default=0), sum(p.getLen() for p in parts))
 
 
 def clean_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders of the folder's log, written once to the work folder and read back."""
     source = table_path(folder, "order_lines")
-    key = (id(spark), os.path.abspath(source) if "://" not in source else source, _source_stamp(source))
+    key = (id(spark), *_source_stamp(spark, source))
     with _clean_lock:
         path = _clean_cache.get(key)
         if path is not None:
@@ -55,8 +55,9 @@ def clean_orders_table(spark: SparkSession, folder: str) -> DataFrame:
             except Exception:
                 _clean_cache.pop(key, None)
         path = new_location(spark, "clean_orders")
-        stage_path = new_location(spark, "filled_orders")
-        prepared = tb.prepare_orders(order_lines(spark, folder), lambda df: write_table(df, stage_path))
+        prepared = tb.prepare_orders(
+            order_lines(spark, folder), lambda df, name: write_table(df, new_location(spark, name))
+        )
         out = write_table(prepared, path)
         _clean_cache[key] = path
         return out
@@ -147,7 +148,9 @@ def first_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Orders after each customer's earliest pay time."""
-    return cad.repeat_purchases(clean_orders_table(spark, folder))
+    return cad.repeat_purchases(
+        clean_orders_table(spark, folder), stage=lambda df: write_table(df, new_location(spark, "earliest_times"))
+    )
 
 
 def purchase_sequence(spark: SparkSession, folder: str) -> DataFrame:

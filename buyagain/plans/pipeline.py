@@ -51,10 +51,10 @@ def repurchase_run(
     spark = lines.sparkSession
     paths = {
         name: f"{run_folder}/{name}"
-        for name in ("filled_orders", "clean_orders", "training_table", "scoring_table", "model", "scores_csv")
+        for name in ("clean_orders", "training_table", "scoring_table", "model", "scores_csv")
     }
     orders = write_table(
-        tb.prepare_orders(lines, lambda df: write_table(df, paths["filled_orders"])), paths["clean_orders"]
+        tb.prepare_orders(lines, lambda df, name: write_table(df, f"{run_folder}/{name}")), paths["clean_orders"]
     )
     training_features = write_table(tb.history_features(orders, train_cutoff, horizon_days), paths["training_table"] + "_raw")
     categories = tb.gender_categories(training_features)

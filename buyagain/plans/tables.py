@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from buyagain.functions.columns import listing_days
 from buyagain.operators import features as fb
 from buyagain.operators.cadence import whole_log_cadence
-from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
+from buyagain.operators.cleaning import dedup_first, fill_constant, fill_in_order
 from buyagain.operators.encoding import label_encode, one_hot
 from buyagain.operators.labels import HORIZON_DAYS, SCORE_CUTOFF, TRAIN_CUTOFF
 from buyagain.schema import ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, ORDER_LINE_COLUMNS
@@ -70,20 +70,20 @@ GENDER_COLUMNS = [f"customer_gender_{v}" for v in fb.GENDER_CODES]
 COMPAT_GENDER_COLUMNS = [f"customer_gender_{k}" for k in range(len(fb.GENDER_CODES) + 1)]
 
 
-def clean_orders(lines: DataFrame) -> DataFrame:
-    """Deduplicate, fill and derive per-order columns, without the per-customer cadence.
+def deduplicated_orders(lines: DataFrame) -> DataFrame:
+    """One row per order, its first line in file order; missing review flags and line amounts become 0."""
+    return fill_constant(dedup_first(lines, ("order_id",), "line_seq"))
+
 
-    Per order the first line in file order is kept.  Missing review flags and
-    line amounts become 0.  Customer attributes are filled forward in file order
-    across customer boundaries; provinces and cities still missing are filled
-    backwards.  Null customers feed the fills and are dropped after them.
-    The fill block size comes from a scan of ``line_seq`` alone.
+def fill_orders(orders: DataFrame) -> DataFrame:
+    """Deduplicated orders with filled customer attributes and derived columns, null customers dropped.
+
+    Attributes are filled forward in file order across customer boundaries;
+    provinces and cities still missing are filled backwards.  Null customers
+    feed the fills and are dropped after them.
     """
-    block_rows = block_size(lines.select("line_seq"), "line_seq")
-    orders = dedup_first(lines, ("order_id",), "line_seq")
-    orders = fill_constant(orders)
-    orders = fill_in_order(orders, ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq", block_rows=block_rows)
-    return orders.where(F.col("customer_id").isNotNull()).withColumns(
+    filled = fill_in_order(orders, ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS, "line_seq")
+    return filled.where(F.col("customer_id").isNotNull()).withColumns(
         {
             "order_pay_date": F.to_date("order_pay_time"),
             "goods_time": listing_days("goods_list_time", "goods_delist_time"),
@@ -91,49 +91,59 @@ def clean_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def prepare_orders(lines: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def clean_orders(lines: DataFrame) -> DataFrame:
+    """Deduplicate, fill and derive per-order columns, without the per-customer cadence."""
+    return fill_orders(deduplicated_orders(lines))
+
+
+def prepare_orders(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Clean orders with each customer's whole-log cadence, first purchase dates and horizon dates.
 
-    ``stage`` materialises the deduplicated, filled orders (for example
-    :func:`buyagain.sources.tables.write_table` to a shared folder) so that the
-    order-level shuffles run once while the cadence aggregates and the final
-    join read the written rows.  The per-customer table joins back on customer
-    id; adaptive execution splits the partitions of very large customers there.
+    ``stage`` materialises a named intermediate table (for example with
+    :func:`buyagain.sources.tables.write_table` to a shared folder).  The
+    deduplicated orders pass through it, so the log is scanned and deduplicated
+    once, and so does the cadence table: adaptive execution can split a very
+    large customer in the final join only if the other side is a written table.
     """
-    orders = clean_orders(lines)
-    if stage is not None:
-        orders = stage(orders)
-    cadence = whole_log_cadence(orders)
-    return orders.join(cadence, on="customer_id", how="left").select(*CLEAN_ORDER_COLUMNS)
+    stage = stage or (lambda df, name: df)
+    orders = stage(deduplicated_orders(lines), "deduplicated_orders")
+    cadence = stage(whole_log_cadence(orders.where(F.col("customer_id").isNotNull())), "customer_cadence")
+    return fill_orders(orders).join(cadence, on="customer_id", how="left").select(*CLEAN_ORDER_COLUMNS)
 
 
 def _feature_aggregate(
     orders: DataFrame,
-    cutoff: dt.date,
+    cutoffs: Sequence[dt.date],
     horizon_days: int | None,
     with_label: bool,
     whole_log_cadence: bool,
 ) -> DataFrame:
-    """One group-by per customer: history features, history gender mode and (optionally) the label."""
+    """Per cutoff and customer: history features, history gender mode and (optionally) the label.
+
+    One group-by builds everything but the number of purchases.  That distinct
+    count reads two columns in an aggregate of its own; beside the features it
+    would give every pay time a full set of their buffers to shuffle.
+    """
     d = F.col("order_pay_date")
-    in_hist = d <= F.lit(cutoff)
-    scoped = orders.where(d.isNotNull() & F.col("customer_id").isNotNull())
-    if not with_label:
-        scoped = scoped.where(in_hist)
-        cond: Column | None = None
-    else:
-        if horizon_days is not None:
-            scoped = scoped.where(d <= F.date_add(F.lit(cutoff), horizon_days))
-        cond = in_hist
-    if whole_log_cadence:
-        cadence = [F.max("gap_days_sum").alias("gap_days_sum"), F.max("gap_days_per_order").alias("gap_days_per_order")]
+
+    def counts_for(cutoff: dt.date) -> Column:
+        if with_label and horizon_days is None:
+            return F.lit(True)
+        return d <= (F.date_add(F.lit(cutoff), horizon_days) if with_label else F.lit(cutoff))
+
+    scoped = orders.where(d.isNotNull() & F.col("customer_id").isNotNull() & counts_for(max(cutoffs)))
+    if len(cutoffs) == 1:
+        scoped = scoped.withColumn("cutoff_date", F.lit(cutoffs[0]))
     else:
-        cadence = fb.cadence_block(cond)
+        windows = F.array_compact(F.array(*[F.when(counts_for(c), F.lit(c)) for c in cutoffs]))
+        scoped = scoped.withColumn("cutoff_date", F.explode(windows))
+    keys = ["cutoff_date", "customer_id"]
+    in_hist = d <= F.col("cutoff_date")
+    cond = in_hist if with_label else None
     blocks = [
-        *cadence,
         *fb.order_count_block(cond),
         *fb.price_block(cond),
-        F.max(d if cond is None else F.when(cond, d)).alias("last_pay_date"),
+        *fb.date_range_block(cond),
         *fb.discount_block(cond),
         *fb.value_counts_block("is_customer_rate", (0, 1), cond),
         *fb.value_counts_block("goods_has_discount", (0, 1), cond),
@@ -143,11 +153,30 @@ def _feature_aggregate(
         *fb.mode_block("customer_gender", cond, "gender_mode"),
     ]
     if with_label:
-        blocks.append(F.max((d > F.lit(cutoff)).cast("int")).alias("label"))
-    out = scoped.groupBy("customer_id").agg(*blocks)
+        blocks.append(F.max((~in_hist).cast("int")).alias("label"))
+    if whole_log_cadence:
+        blocks += [F.max(c).alias(c) for c in ("gap_days_sum", "gap_days_per_order")]
+        out = scoped.groupBy(*keys).agg(*blocks)
+    else:
+        purchases = scoped.where(in_hist).groupBy(*keys).agg(F.count_distinct("order_pay_time").alias("_purchases"))
+        gap_sum = F.datediff("last_pay_date", "first_pay_date") + F.col("_purchases") - F.lit(1)
+        out = scoped.groupBy(*keys).agg(*blocks).join(purchases, keys, "left").withColumns(
+            {
+                "gap_days_sum": gap_sum.cast("long"),
+                "gap_days_per_order": F.try_divide(gap_sum.cast("double"), F.col("order_count")),
+            }
+        )
     return out.where(F.col("order_count") > 0) if with_label else out
 
 
+def _features_at(orders: DataFrame, cutoffs: Sequence[dt.date], horizon_days: int | None, with_label: bool) -> DataFrame:
+    agg = _feature_aggregate(orders, cutoffs, horizon_days, with_label, whole_log_cadence=False)
+    recency = fb.recency(agg, F.col("cutoff_date")).alias("recency_days")
+    cols = [recency if c == "recency_days" else F.col(c) for c in FEATURE_COLUMNS]
+    label = [F.col("label").cast("int")] if with_label else []
+    return agg.select("cutoff_date", "customer_id", *cols, "gender_mode", *label)
+
+
 def history_features(
     orders: DataFrame,
     cutoff: dt.date,
@@ -160,15 +189,7 @@ def history_features(
     ``with_label``, the label for a purchase after the cutoff within
     ``horizon_days`` days.  Encode the mode with :func:`gender_indicators`.
     """
-    agg = _feature_aggregate(orders, cutoff, horizon_days, with_label, whole_log_cadence=False)
-    cols = [
-        "customer_id",
-        *[fb.recency(agg, cutoff).alias(c) if c == "recency_days" else F.col(c) for c in FEATURE_COLUMNS],
-        "gender_mode",
-    ]
-    if with_label:
-        cols.append(F.col("label").cast("int"))
-    return agg.select(*cols)
+    return _features_at(orders, [cutoff], horizon_days, with_label).drop("cutoff_date")
 
 
 def gender_indicators(features: DataFrame, allowed: Sequence[int] | None = None) -> DataFrame:
@@ -211,7 +232,7 @@ def scoring_table(
 
 
 def _compat_table(orders: DataFrame, cutoff: dt.date, with_label: bool, anchor: DataFrame | None) -> DataFrame:
-    agg = _feature_aggregate(orders, cutoff, None, with_label, whole_log_cadence=True)
+    agg = _feature_aggregate(orders, [cutoff], None, with_label, whole_log_cadence=True)
     # ``anchor`` is a one-row, one-column aggregate used as a scalar subquery: Spark computes it once.
     recency_anchor = F.lit(cutoff) if anchor is None else anchor.scalar()
     neither = (F.col("count_goods_status_1") + F.col("count_goods_status_2")) == 0
@@ -254,14 +275,12 @@ def scoring_table_compat(orders: DataFrame, cutoff: dt.date = SCORE_CUTOFF) -> D
 
 
 def backtest_training_tables(orders: DataFrame, cutoffs: Sequence[dt.date], horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Training tables at several cutoffs stacked with a ``cutoff_date`` column; all share gender columns."""
-    tables = [
-        training_table(orders, c, horizon_days).select(F.lit(c).alias("cutoff_date"), "*") for c in cutoffs
-    ]
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+    """Training tables at several cutoffs stacked with a ``cutoff_date`` column; all share gender columns.
+
+    Every order is counted for each cutoff whose history or label window holds
+    it, so the orders are not read again for every cutoff.
+    """
+    return gender_indicators(_features_at(orders, cutoffs, horizon_days, with_label=True))
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:

@@ -1,8 +1,8 @@
 """Scans and sinks.
 
 Tables live as ``<folder>/<name>.parquet``.  The order log is always read under
-its declared schema: a Parquet column of another type, or a CSV value that does
-not fit, fails the read instead of turning silently into null.
+its declared schema: an absent Parquet column or one of another type, or a CSV
+value that does not fit, fails the read instead of turning silently into null.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ def read_orders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     stops the job.
     """
     if fmt == "parquet":
+        absent = set(ORDER_LINE_SCHEMA.names) - set(spark.read.parquet(path).columns)
+        if absent:
+            raise ValueError(f"{path} lacks the columns {sorted(absent)}")
         lines = spark.read.schema(ORDER_LINE_SCHEMA).parquet(path)
     elif fmt == "csv":
         lines = (

@@ -53,3 +53,10 @@ def test_score_file_is_headed_and_sorted_across_files(spark):
     single = tempfile.mkdtemp(prefix="scores-") + "/one"
     write_scores(scores.repartition(5), single, single_file=True)
     assert len(glob.glob(os.path.join(single, "part-*.csv"))) == 1
+
+
+def test_a_missing_column_fails_the_read(spark, tmp_path):
+    path = str(tmp_path / "log")
+    golden_log(spark).drop("goods_price").write.parquet(path)
+    with pytest.raises(ValueError, match="goods_price"):
+        read_orders(spark, path)
