@@ -5,9 +5,9 @@ boosting carry over approximately: depth 5, step 0.1, row and feature sampling
 0.8, seed 27; a minimum child weight of 8 becomes at least 32 rows per node (a
 row's logistic Hessian is at most 0.25).
 
-Per-round curves come from one fit per fold: each tree's prediction on the
-held-out rows is weighted and summed in tree order, giving the margin of every
-shorter model without refitting.
+Per-round curves come from one fit per fold: the trees' predictions on a held-out
+row are summed in tree order, giving the margin of every shorter model without
+refitting.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pandas as pd
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 from buyagain.models.assemble import FEATURES, KEY, LABEL, assembler_stages, feature_names, predictor_columns
 from buyagain.operators.metrics import confusion_counts, log_loss_column, precision_recall_f1_columns, roc_auc
+from buyagain.session import new_location
+from buyagain.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -66,23 +70,35 @@ def fold_of(key: str = KEY, folds: int = N_FOLDS, seed: int = SEED):
     return F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(folds)).cast("int")
 
 
-def round_margins(model: GBTClassificationModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """(keep..., round, p_round): the probability each r-tree prefix of the model gives every row."""
-    out = rows
-    names = []
-    for i, tree in enumerate(model.trees):
-        name = f"_tree_{i}"
-        out = tree.copy().setFeaturesCol(FEATURES).setPredictionCol(name).transform(out)
-        names.append(name)
-    weights = model.treeWeights
-    contributions = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
-    long = out.select(*keep, F.posexplode(contributions).alias("_pos", "_c"))
-    upto = Window.partitionBy(*keep).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    margin = F.sum("_c").over(upto)
-    return long.select(
-        *keep,
-        (F.col("_pos") + 1).cast("int").alias("round"),
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).alias("p"),
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """(treeID, nodeData) of every node of a saved tree ensemble."""
+    return spark.read.parquet(f"{path}/data")
+
+
+def round_probabilities(model: GBTClassificationModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """(keep..., round, p): the probability that each r-tree prefix of the model gives every row.
+
+    One pass finds the leaf each tree sends a row to; the leaves' weighted
+    predictions are then summed in tree order within the row.
+    """
+    path = new_location(rows.sparkSession, "fold_model")
+    model.write().save(path)
+    # At most 2^depth leaves a tree. Saved nodes are numbered in the order in which MLlib numbers leaves.
+    leaves = saved_nodes(rows.sparkSession, path).where(F.col("nodeData.leftChild") < 0)
+    found = leaves.select("treeID", "nodeData.id", "nodeData.prediction").toPandas().sort_values(["treeID", "id"])
+    found["leaf"] = found.groupby("treeID").cumcount()
+    value = np.zeros((model.getNumTrees, int(found["leaf"].max()) + 1))
+    value[found["treeID"], found["leaf"]] = found["prediction"] * np.array(model.treeWeights)[found["treeID"]]
+
+    @F.pandas_udf("array<double>")
+    def curve(leaf: pd.Series) -> pd.Series:
+        margins = (value[np.arange(len(value)), np.array(x, dtype=int)].cumsum() for x in leaf)
+        return pd.Series([1 / (1 + np.exp(-2 * m)) for m in margins], dtype=object)
+
+    placed = model.copy().setLeafCol("_leaf").transform(rows)
+    curves = placed.select(*keep, curve(vector_to_array("_leaf")).alias("_p"))
+    return curves.select(*keep, F.posexplode("_p").alias("_at", "p")).select(
+        *keep, (F.col("_at") + 1).alias("round"), "p"
     )
 
 
@@ -108,10 +124,14 @@ def select_rounds_cv(
     max_rounds: int = MAX_ROUNDS,
     patience: int = PATIENCE,
     folds: int = N_FOLDS,
-    start_rounds: int = 100,
+    start_rounds: int = 80,
+    most_rows: int = 1_000_000,
 ) -> RoundSelection:
     """Tree count by mean held-out AUC over ``folds`` hash folds with early stopping.
 
+    Tuning needs no more than ``most_rows`` customers; of a larger table, about
+    that many are taken by a hash of the key.
+
     Fits one model per fold with ``m`` trees and reads every shorter model's
     AUC off the per-tree margins; when the best round is too close to ``m`` for
     the patience to have run out, ``m`` doubles (up to ``max_rounds``).
@@ -119,14 +139,19 @@ def select_rounds_cv(
     spark = train.sparkSession
     predictors = predictor_columns(train)
     assembled = Pipeline(stages=assembler_stages(train, predictors)).fit(train).transform(train)
-    assembled = assembled.select(KEY, LABEL, FEATURES, fold_of().alias("_fold"))
+    share = most_rows / max(train.count(), 1)
+    if share < 1:
+        assembled = assembled.where(F.pmod(F.xxhash64(F.lit("tuning"), KEY), F.lit(1 << 20)) < int(share * (1 << 20)))
+    assembled = write_table(
+        assembled.select(KEY, LABEL, FEATURES, fold_of().alias("_fold")), new_location(spark, "tuning_rows")
+    )
     m = min(start_rounds, max_rounds)
     while True:
         def fold_curve(k: int, m: int = m) -> DataFrame:
             model = boosted_trees(m).fit(assembled.where(F.col("_fold") != k))
             held = assembled.where(F.col("_fold") == k)
-            curve = roc_auc(round_margins(model, held, [KEY, LABEL]), group=["round"])
-            return curve.select("round", F.lit(k).alias("fold"), "auc")
+            curve = roc_auc(round_probabilities(model, held, [KEY, LABEL]), group=["round"])
+            return write_table(curve.select("round", "auc"), new_location(spark, "fold_curve"))
 
         with ThreadPoolExecutor(max_workers=folds) as pool:
             curves = list(pool.map(fold_curve, range(folds)))
@@ -156,8 +181,13 @@ class FitReport:
 
 
 def fit_boosted_trees(train: DataFrame, n_trees: int) -> FitReport:
-    """Fit on all training rows; report training accuracy and AUC, labelled as training figures."""
-    model = fit_pipeline(train, boosted_trees(n_trees))
+    """Boosted trees with the main job's settings, fitted on all training rows."""
+    return fit_classifier(train, boosted_trees(n_trees))
+
+
+def fit_classifier(train: DataFrame, estimator: Estimator) -> FitReport:
+    """Fit any probabilistic classifier on all training rows; report training accuracy and AUC, labelled as such."""
+    model = fit_pipeline(train, estimator)
     scored = positive_probability(model.transform(train)).select(
         KEY, "p", (F.col("p") > F.lit(0.5)).cast("int").alias("prediction"), LABEL
     )
@@ -181,42 +211,38 @@ class HoldoutReport:
 
 def fit_boosted_holdout(
     train: DataFrame,
-    max_rounds: int = 200,
     patience: int = PATIENCE,
     step: float = 0.002,
     depth: int = 7,
     threshold: float = 0.45,
+    start_rounds: int = 200,
 ) -> HoldoutReport:
     """Slow-learning trees (up to 128 leaves) stopped early on the validation log loss.
 
-    Validation rows are customers with ``customer_id % 5 == 0``.  The loss per
-    round comes from MLlib's per-iteration evaluation of the fitted ensemble;
-    the final model is refitted with the best round count (same seed, same trees).
+    Validation rows are customers with ``customer_id % 5 == 0``.  The fit starts
+    with ``start_rounds`` trees and doubles until ``patience`` rounds have passed
+    without a lower validation loss; with a small step that can take thousands of
+    trees.  The final model is refitted with the best count (same seed, same trees).
     """
     is_valid = F.pmod(F.col(KEY), F.lit(5)) == 0
     fit_rows, valid_rows = train.where(~is_valid), train.where(is_valid)
     predictors = predictor_columns(train)
     stages = assembler_stages(fit_rows, predictors)
     prep = Pipeline(stages=stages).fit(fit_rows)
-    model = boosted_trees(max_rounds, step=step, depth=depth).fit(prep.transform(fit_rows))
-    # MLlib evaluates twice the log loss.
-    train_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(fit_rows))]
-    valid_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(valid_rows))]
-    best, best_loss, since = 1, float("inf"), 0
-    for r, loss in enumerate(valid_loss, start=1):
-        if loss < best_loss:
-            best, best_loss, since = r, loss, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
+    rounds = start_rounds
+    while True:
+        model = boosted_trees(rounds, step=step, depth=depth).fit(prep.transform(fit_rows))
+        # MLlib evaluates twice the log loss.
+        train_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(fit_rows))]
+        valid_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(valid_rows))]
+        best = best_round([(r, -loss) for r, loss in enumerate(valid_loss, start=1)], patience)
+        if best + patience <= rounds:
+            break
+        rounds *= 2
     curve = [(r, float(t), float(v)) for r, (t, v) in enumerate(zip(train_loss, valid_loss), start=1)]
     for r, t, v in curve[: best + patience]:
         log.info("round %d: training log loss %.6f, validation log loss %.6f", r, t, v)
-    if best == len(model.trees):
-        final = PipelineModel(stages=[*prep.stages, model])
-    else:
-        final = Pipeline(stages=[*stages, boosted_trees(best, step=step, depth=depth)]).fit(fit_rows)
+    final = Pipeline(stages=[*stages, boosted_trees(best, step=step, depth=depth)]).fit(fit_rows)
     scored = positive_probability(final.transform(valid_rows))
     report = scored.agg(*confusion_counts(threshold), log_loss_column().alias("log_loss")).select(
         "tn", "fp", "fn", "tp", *precision_recall_f1_columns(), "log_loss"
@@ -230,14 +256,16 @@ def score(model: PipelineModel, table: DataFrame) -> DataFrame:
     return positive_probability(model.transform(table)).select(KEY, F.col("p").alias("result"))
 
 
-def gbt_stage(model: PipelineModel) -> GBTClassificationModel:
-    return [s for s in model.stages if isinstance(s, GBTClassificationModel)][0]
+def tree_stage(model: PipelineModel) -> int | None:
+    """Position of the pipeline's tree ensemble, None for a model without trees."""
+    return next((i for i, s in enumerate(model.stages) if hasattr(s, "treeWeights")), None)
 
 
 def split_importance(spark: SparkSession, model: PipelineModel, model_path: str) -> DataFrame:
     """(feature, importance): internal nodes splitting on each feature, read from the saved trees."""
     names = feature_names(model)
-    nodes = spark.read.parquet(f"{model_path}/stages/2_{gbt_stage(model).uid}/data")
+    at = tree_stage(model)
+    nodes = saved_nodes(spark, f"{model_path}/stages/{at}_{model.stages[at].uid}")
     internal = nodes.where(F.col("nodeData.leftChild") >= 0)
     lookup = F.array(*[F.lit(n) for n in names])
     return (

@@ -64,7 +64,7 @@ def test_boosted_trees_learn_and_reload(spark, training, scoring):
     b = {r[0]: r[1] for r in again.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 1e-12 for k in a)
     importance = B.split_importance(spark, fit.model, path)
-    trees = B.gbt_stage(fit.model).trees
+    trees = fit.model.stages[B.tree_stage(fit.model)].trees
     internal = sum(t.numNodes - (t.numNodes + 1) // 2 for t in trees)
     assert importance.agg(F.sum("importance")).first()[0] == internal
     assert importance.where(F.col("importance") < 1).count() == 0
@@ -77,12 +77,32 @@ def test_round_selection_laws(training):
     sel = B.select_rounds_cv(training, max_rounds=24, patience=4, start_rounds=8)
     curve = sel.curve.orderBy("round").collect()
     means = [r["mean_test_auc"] for r in curve]
-    best = max(range(len(means)), key=lambda i: (means[i], -i)) + 1
+    best = B.best_round(list(enumerate(means, start=1)), 4)
     assert sel.chosen == best
     assert len(curve) == min(best + 4, 24)
     assert all(r["chosen"] == best for r in curve)
 
 
+def test_prefix_probabilities_end_at_the_whole_model(training):
+    model = B.fit_boosted_trees(training, 6).model
+    rows = model.transform(training)
+    whole = B.positive_probability(rows).select("customer_id", F.col("p").alias("want"))
+    plain = rows.select("customer_id", "label", "features")
+    curve = B.round_probabilities(model.stages[-1], plain, ["customer_id"])
+    assert curve.count() == 6 * training.count()
+    last = curve.where("round = 6").join(whole, "customer_id")
+    assert last.count() == training.count()
+    assert last.agg(F.max(F.abs(F.col("p") - F.col("want")))).first()[0] < 1e-12
+
+
+def test_holdout_fit_ends_by_patience_alone(training):
+    report = B.fit_boosted_holdout(training, patience=2, step=0.5, depth=3, start_rounds=3)
+    losses = [v for _, _, v in report.loss_curve]
+    assert len(losses) >= report.best_round + 2
+    assert min(losses[: report.best_round + 2]) == losses[report.best_round - 1]
+    assert 0 < losses[report.best_round - 1] < 0.6931
+
+
 def test_network_learns(training):
     report = fit_neural_net(training, max_iter=40)
     assert report.validation_accuracy > 0.6
