@@ -50,8 +50,8 @@ def order_log_quality(raw: DataFrame) -> DataFrame:
     return checks(lines, of_lines).union(checks(orders, of_orders)).union(checks(genders, of_customers))
 
 
-def repurchase_labels(orders: DataFrame, horizon_days: int = HORIZON_DAYS, key: str = "customer_id") -> DataFrame:
-    """Per customer: first purchase date, the date of the next later purchase if within the horizon, and a flag.
+def first_two_purchases(orders: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Per customer: first_pay_date, and second_pay_date of the earliest strictly later pay time, null if none.
 
     Only each customer's two smallest distinct pay times matter; ``dense_rank()
     <= 2`` lets Spark keep at most those per task before the shuffle, so a very
@@ -65,20 +65,105 @@ def repurchase_labels(orders: DataFrame, horizon_days: int = HORIZON_DAYS, key:
         .withColumn("_k", F.dense_rank().over(w))
         .where(F.col("_k") <= 2)
     )
-    out = top.groupBy(key).agg(
-        F.min(F.when(F.col("_k") == 1, ts)).alias("_first"), F.min(F.when(F.col("_k") == 2, ts)).alias("_second")
+    return top.groupBy(key).agg(
+        F.to_date(F.min(ts)).alias("first_pay_date"),
+        F.to_date(F.min(F.when(F.col("_k") == 2, ts))).alias("second_pay_date"),
     )
-    first_date = F.to_date("_first")
-    second_date = F.to_date("_second")
-    repurchase = F.when(second_date <= F.date_add(first_date, horizon_days), second_date)
-    return out.select(
+
+
+def repurchase_labels(orders: DataFrame, horizon_days: int = HORIZON_DAYS, key: str = "customer_id") -> DataFrame:
+    """Per customer: first purchase date, the date of the next later purchase if within the horizon, and a flag."""
+    within = F.col("second_pay_date") <= F.date_add("first_pay_date", horizon_days)
+    repurchase = F.when(within, F.col("second_pay_date"))
+    return first_two_purchases(orders, key).select(
         key,
-        first_date.alias("first_pay_date"),
+        "first_pay_date",
         repurchase.alias("repurchase_date"),
         repurchase.isNotNull().cast("int").alias("repurchased_180"),
     )
 
 
+def repurchase_curve(orders: DataFrame) -> DataFrame:
+    """Share of customers who bought again within so many days of their first purchase (Kaplan-Meier).
+
+    A customer without a second purchase counts as followed until the log's
+    last pay date and leaves the estimate there.  One row per number of days on
+    which somebody bought again; customers are reduced to counts per day first,
+    so the running products see at most one row per day the log spans.
+    """
+    last = orders.agg(F.max("order_pay_date")).scalar()
+    days = F.datediff(F.coalesce("second_pay_date", last), "first_pay_date")
+    per_day = first_two_purchases(orders).withColumn("days", days).groupBy("days").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("second_pay_date").alias("n_repurchased")
+    )
+    onward = Window.orderBy(F.desc("days"))
+    at_risk = per_day.withColumn("n_at_risk", F.sum("_n").over(onward)).where("n_repurchased > 0")
+    # The product as a sum of logarithms; it is 0 from the day on which everybody at risk buys.
+    kept = 1 - F.col("n_repurchased") / F.col("n_at_risk")
+    upto = Window.orderBy("days")
+    product = F.when(F.min(kept).over(upto) == 0, 0.0).otherwise(F.exp(F.sum(F.log(kept)).over(upto)))
+    return at_risk.select("days", "n_at_risk", "n_repurchased", (1 - product).alias("repurchase_prob"))
+
+
+def customer_scores_by_cohort(scores: DataFrame, orders: DataFrame) -> DataFrame:
+    """Scored customers and their mean score per month of first purchase; customers without a score are left out."""
+    first = orders.where("customer_id is not null").groupBy("customer_id").agg(F.min("order_pay_date").alias("_first"))
+    return (
+        scores.join(first, "customer_id")
+        .groupBy(F.trunc("_first", "month").alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("n_customers"), F.avg("result").alias("mean_result"))
+    )
+
+
+def feature_drift(training: DataFrame, scoring: DataFrame, digits: int = 6) -> DataFrame:
+    """Per shared predictor: shares missing, means, and the Kolmogorov-Smirnov distance of the two tables.
+
+    Rows are counted per (feature, value) before anything is ordered.  Each
+    feature's values are cut into blocks at approximate quantiles, running counts
+    are taken within a block and the totals of the blocks before it are added;
+    where the cuts fall does not change the result.
+    """
+    features = [c for c in training.columns if c in scoring.columns and c not in ("customer_id", "label")]
+
+    def long(table: DataFrame, side: str) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features]
+        counts = table.select(F.inline(F.array(*cells))).groupBy("feature", "v").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("feature", "v", *[(F.col("n") if s == side else F.lit(0)).alias(s) for s in ("t", "s")])
+
+    counts = long(training, "t").unionByName(long(scoring, "s"))
+    known = F.col("v").isNotNull()
+    mean = lambda side: F.try_divide(F.sum(F.col("v") * F.col(side)), F.sum(F.when(known, F.col(side))))
+    missing = lambda side: F.try_divide(F.sum(F.when(known, 0).otherwise(F.col(side))), F.sum(side))
+    summary = counts.groupBy("feature").agg(
+        missing("t").alias("missing_train"),
+        missing("s").alias("missing_score"),
+        mean("t").alias("mean_train"),
+        mean("s").alias("mean_score"),
+        F.sum(F.when(known, F.col("t"))).alias("_t"),
+        F.sum(F.when(known, F.col("s"))).alias("_s"),
+    )
+    values = counts.where(known).groupBy("feature", F.round("v", digits).alias("v")).agg(
+        F.sum("t").alias("t"), F.sum("s").alias("s")
+    )
+    cuts = values.groupBy("feature").agg(F.percentile_approx("v", [i / 256 for i in range(1, 256)]).alias("_cuts"))
+    block = F.size(F.filter("_cuts", lambda cut: cut < F.col("v")))
+    values = values.join(cuts, "feature").select("feature", block.alias("_block"), "v", "t", "s")
+    in_block = Window.partitionBy("feature", "_block").orderBy("v")
+    earlier = Window.partitionBy("feature").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = values.groupBy("feature", "_block").agg(F.sum("t").alias("_bt"), F.sum("s").alias("_bs")).select(
+        "feature", "_block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_bt", "_bs")]
+    )
+    running = values.select("feature", "_block", *[F.sum(c).over(in_block).alias(c) for c in ("t", "s")])
+    running = running.join(before, ["feature", "_block"]).select(
+        "feature", (F.col("t") + F.col("_bt")).alias("t"), (F.col("s") + F.col("_bs")).alias("s")
+    )
+    gap = F.abs(F.try_divide(F.col("t"), F.col("_t")) - F.try_divide(F.col("s"), F.col("_s")))
+    ks = running.join(summary, "feature").groupBy("feature").agg(F.max(gap).alias("ks"))
+    return summary.join(ks, "feature", "left").select(
+        "feature", "missing_train", "missing_score", "mean_train", "mean_score", "ks"
+    )
+
+
 def cohort_repurchase_rates(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Share of customers buying again within the horizon of their first purchase, by month of first purchase."""
     labels = repurchase_labels(orders, horizon_days)

@@ -11,7 +11,7 @@ offset by a window over the per-bucket totals, a table of at most
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,6 +170,42 @@ def threshold_sweep(
     )
 
 
+def score_deciles(scores: DataFrame, stage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Rows, buyers, lift and captured share of buyers per tenth of each run, highest scores first.
+
+    Ties in p are ordered by score_id.  The rows are range-partitioned in that
+    order, numbered within each range and offset by the ranges before it, so a
+    large run or a common score spreads over many tasks.  ``stage`` should write
+    the ranged rows, so that a lost task cannot move a range's borders.
+    """
+    order = [F.desc("p"), F.asc("score_id")]
+    ranged = scores.select("run_id", "score_id", "label", "p").repartitionByRange("run_id", *order)
+    ranged = stage(ranged.withColumn("_range", F.spark_partition_id()))
+    run = Window.partitionBy("run_id")
+    earlier = run.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("run_id", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "run_id", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(run).alias("_all")
+    )
+    place = F.row_number().over(Window.partitionBy("run_id", "_range").orderBy(*order))
+    placed = ranged.withColumn("_place", place).join(ranges, ["run_id", "_range"])
+    decile = F.ceil(10 * (F.col("_before") + F.col("_place")) / F.col("_all")).cast("int")
+    tenths = placed.groupBy("run_id", decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_pos"), F.avg("p").alias("mean_p")
+    )
+    rate = ratio(F.col("n_pos"), F.col("n_rows"))
+    positives = F.sum("n_pos").over(run)
+    return tenths.select(
+        "run_id",
+        "decile",
+        "n_rows",
+        "n_pos",
+        "mean_p",
+        rate.alias("positive_rate"),
+        ratio(rate, ratio(positives, F.sum("n_rows").over(run))).alias("lift"),
+        ratio(F.sum("n_pos").over(run.orderBy("decile")), positives).alias("captured"),
+    )
+
+
 def with_run_threshold(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach each score row's run threshold; rows of unknown runs are dropped.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from buyagain.schema import ATTRIBUTE_COLUMNS, BACKFILL_COLUMNS
 from buyagain.session import new_location
 from buyagain.sources.tables import read_orders, table_path, write_table
 
-_clean_cache: dict[tuple, str] = {}
-_clean_lock = threading.Lock()
+_built: dict[tuple, str] = {}
+_building = threading.RLock()
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,24 +44,29 @@ def _source_stamp(spark: SparkSession, path: str) -> tuple:
     return (status.getPath().toString(), max((p.getModificationTime() for p in parts), default=0), sum(p.getLen() for p in parts))
 
 
+def _built_once(spark: SparkSession, folder: str, name: str, build: Callable[[str], object]) -> str:
+    """Location of what ``build`` writes from the folder's order log, built once per session and state of the log."""
+    key = (name, id(spark), *_source_stamp(spark, table_path(folder, "order_lines")))
+    with _building:
+        path = _built.get(key)
+        if path is not None:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            if where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+                return path
+        path = new_location(spark, name)
+        build(path)
+        _built[key] = path
+        return path
+
+
 def clean_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders of the folder's log, written once to the work folder and read back."""
-    source = table_path(folder, "order_lines")
-    key = (id(spark), *_source_stamp(spark, source))
-    with _clean_lock:
-        path = _clean_cache.get(key)
-        if path is not None:
-            try:
-                return spark.read.parquet(path)
-            except Exception:
-                _clean_cache.pop(key, None)
-        path = new_location(spark, "clean_orders")
-        prepared = tb.prepare_orders(
-            order_lines(spark, folder), lambda df, name: write_table(df, new_location(spark, name))
-        )
-        out = write_table(prepared, path)
-        _clean_cache[key] = path
-        return out
+
+    def build(path: str) -> None:
+        stage = lambda df, name: write_table(df, new_location(spark, name))
+        write_table(tb.prepare_orders(order_lines(spark, folder), stage), path)
+
+    return spark.read.parquet(_built_once(spark, folder, "clean_orders", build))
 
 
 def _deduped(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,6 +394,13 @@ def cohort_repurchase_rates(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts(clean_orders_table(spark, folder))
 
 
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a second purchase within any number of days of the first."""
+    from buyagain.operators.analytics import repurchase_curve as curve
+
+    return curve(clean_orders_table(spark, folder))
+
+
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Exact orders and approximate distinct customers per pay month."""
     from buyagain.operators.analytics import approx_distinct_customers_monthly as monthly
@@ -490,6 +503,13 @@ def evaluate_runs(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate(_scores(spark, folder), _runs(spark, folder))
 
 
+def score_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers found in each tenth of a run's customers, from highest to lowest score."""
+    from buyagain.operators.metrics import score_deciles as deciles
+
+    return deciles(_scores(spark, folder), lambda df: write_table(df, new_location(spark, "ranged_scores")))
+
+
 def complete_scores(spark: SparkSession, folder: str, run_id: str = "gbt_cv_2013h1_a") -> DataFrame:
     """A score for every known customer from one run's held-out scores, 0 when unscored."""
     from buyagain.operators.scoring import complete_scores as complete
@@ -537,11 +557,13 @@ def ingest_order_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
-    return training_table(spark, folder)
+    build = lambda path: write_table(tb.training_table(clean_orders_table(spark, folder)), path)
+    return spark.read.parquet(_built_once(spark, folder, "model_training_table", build))
 
 
 def _scoring(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring_table(spark, folder)
+    build = lambda path: write_table(tb.scoring_table(clean_orders_table(spark, folder)), path)
+    return spark.read.parquet(_built_once(spark, folder, "model_scoring_table", build))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,30 +577,33 @@ def select_rounds_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Mean held-out AUC per boosting round over five folds, and the chosen tree count."""
     from buyagain.models.boosted import select_rounds_cv as select
 
-    return select(_training(spark, folder)).curve
+    build = lambda path: write_table(select(_training(spark, folder)).curve, path)
+    return spark.read.parquet(_built_once(spark, folder, "round_curve", build))
 
 
-def _fitted_trees(spark: SparkSession, folder: str, n_trees: int = 20):
-    """Boosted trees on the training table, saved (pipeline with its predictor list) to the work folder."""
+def _saved_model(spark: SparkSession, folder: str) -> str:
+    """Location of the boosted trees of the training table, their number chosen by cross-validation."""
     from buyagain.models.boosted import fit_boosted_trees as fit
 
-    report = fit(_training(spark, folder), n_trees)
-    report.model.write().overwrite().save(new_location(spark, "repurchase_model"))
-    return report
+    def build(path: str) -> None:
+        report = fit(_training(spark, folder), select_rounds_cv(spark, folder).first()["chosen"])
+        report.model.write().overwrite().save(path)
 
+    return _built_once(spark, folder, "repurchase_model", build)
 
-def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted trees fitted on all training rows: each training customer's probability and class."""
-    return _fitted_trees(spark, folder).training
 
+def _load_model(spark: SparkSession, folder: str):
+    from pyspark.ml import PipelineModel
 
-def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Slow boosted trees stopped on validation log loss, scoring the scoring table."""
-    from buyagain.models.boosted import fit_boosted_holdout as fit
-    from buyagain.models.boosted import score
+    return PipelineModel.load(_saved_model(spark, folder))
 
-    report = fit(_training(spark, folder), max_rounds=100)
-    return score(report.model, _scoring(spark, folder))
+
+def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees fitted on all training rows: each training customer's probability and class."""
+    from buyagain.models.boosted import positive_probability
+
+    scored = positive_probability(_load_model(spark, folder).transform(_training(spark, folder)))
+    return scored.select("customer_id", "p", (F.col("p") > 0.5).cast("int").alias("prediction"))
 
 
 def fit_neural_net(spark: SparkSession, folder: str) -> DataFrame:
@@ -593,28 +618,46 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted boosted trees applied to the scoring table."""
     from buyagain.models.boosted import score
 
-    return score(_fitted_trees(spark, folder).model, _scoring(spark, folder))
+    return score(_load_model(spark, folder), _scoring(spark, folder))
 
 
 def rescore_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved boosted-tree pipeline reloaded and applied to the scoring table."""
-    from pyspark.ml import PipelineModel
-
+    """The saved boosted-tree pipeline reloaded and applied to a freshly built scoring table."""
     from buyagain.models.boosted import score
 
-    path = new_location(spark, "repurchase_model")
-    _fitted_trees(spark, folder).model.write().overwrite().save(path)
-    return score(PipelineModel.load(path), _scoring(spark, folder))
+    return score(_load_model(spark, folder), scoring_table(spark, folder))
+
+
+def customer_scores_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean predicted repurchase probability per month of first purchase, beside the observed cohort rates."""
+    from buyagain.operators.analytics import customer_scores_by_cohort as by_cohort
+
+    return by_cohort(score_customers(spark, folder), clean_orders_table(spark, folder))
+
+
+def choose_estimator(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees, a network and a random forest fitted at an earlier cutoff and compared at a later one."""
+    from buyagain.models.selection import choose_estimator as choose
+    from buyagain.models.selection import default_candidates
+
+    orders = clean_orders_table(spark, folder)
+    fitting = write_table(tb.training_table(orders, dt.date(2013, 1, 1)), new_location(spark, "fitting_table"))
+    chosen = choose(fitting, _training(spark, folder), default_candidates(fitting), new_location(spark, "estimators"))
+    return chosen.comparison
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each predictor's distribution has moved between the training and the scoring table."""
+    from buyagain.operators.analytics import feature_drift as drift
+
+    return drift(_training(spark, folder), _scoring(spark, folder))
 
 
 def split_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Internal nodes splitting on each feature in the fitted trees."""
     from buyagain.models.boosted import split_importance as importance
 
-    path = new_location(spark, "repurchase_model")
-    model = _fitted_trees(spark, folder).model
-    model.write().overwrite().save(path)
-    return importance(spark, model, path)
+    return importance(spark, _load_model(spark, folder), _saved_model(spark, folder))
 
 
 def rank_features(spark: SparkSession, folder: str) -> DataFrame:

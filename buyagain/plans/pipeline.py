@@ -12,11 +12,19 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyagain.models.boosted import fit_boosted_trees, rank_features, score, select_rounds_cv, split_importance
+from buyagain.models.boosted import (
+    boosted_trees,
+    fit_classifier,
+    rank_features,
+    score,
+    select_rounds_cv,
+    split_importance,
+    tree_stage,
+)
 from buyagain.operators.cleaning import customer_universe
 from buyagain.operators.labels import HORIZON_DAYS, SCORE_CUTOFF, TRAIN_CUTOFF
 from buyagain.operators.scoring import complete_scores
@@ -29,12 +37,12 @@ log = logging.getLogger(__name__)
 @dataclass
 class RunResult:
     scores: DataFrame
-    chosen_trees: int
+    chosen_trees: int | None
     training_accuracy: float | None
     training_auc: float | None
     heldout_auc: float | None
     model: PipelineModel
-    importance: DataFrame
+    importance: DataFrame | None
     paths: dict[str, str]
 
 
@@ -46,8 +54,15 @@ def repurchase_run(
     horizon_days: int = HORIZON_DAYS,
     max_rounds: int = 2000,
     patience: int = 50,
+    n_trees: int | None = None,
+    estimator: Estimator | None = None,
 ) -> RunResult:
-    """Run the whole job from an order-line log; every table and the model go under ``run_folder``."""
+    """Run the whole job from an order-line log; every table and the model go under ``run_folder``.
+
+    Boosted trees are fitted, their number chosen by cross-validation unless
+    ``n_trees`` gives it.  Any other probabilistic classifier over the assembled
+    ``features`` and ``label`` may be passed as ``estimator``.
+    """
     spark = lines.sparkSession
     paths = {
         name: f"{run_folder}/{name}"
@@ -64,12 +79,14 @@ def repurchase_run(
         paths["scoring_table"],
     )
 
-    selection = select_rounds_cv(training, max_rounds=max_rounds, patience=patience)
-    heldout = selection.curve.where(F.col("round") == selection.chosen).first()
-    heldout_auc = heldout["mean_test_auc"] if heldout else None
-    log.info("chosen tree count %d; held-out AUC (mean over folds) %s", selection.chosen, heldout_auc)
+    heldout_auc = None
+    if estimator is None and n_trees is None:
+        selection = select_rounds_cv(training, max_rounds=max_rounds, patience=patience)
+        n_trees = selection.chosen
+        heldout_auc = selection.curve.where(F.col("round") == n_trees).first()["mean_test_auc"]
+        log.info("chosen tree count %d; held-out AUC (mean over folds) %s", n_trees, heldout_auc)
 
-    fit = fit_boosted_trees(training, selection.chosen)
+    fit = fit_classifier(training, estimator or boosted_trees(n_trees))
     log.info("training accuracy %s; training AUC %s (training rows)", fit.accuracy, fit.auc)
     fit.model.write().overwrite().save(paths["model"])
 
@@ -78,9 +95,11 @@ def repurchase_run(
     write_scores(completed, paths["scores_csv"])
     scores = spark.read.schema("customer_id BIGINT, result DOUBLE").option("header", True).csv(paths["scores_csv"])
 
-    importance = rank_features(split_importance(spark, fit.model, paths["model"]))
-    for row in importance.collect():
-        log.info("feature %s: %d splits (rank %d)", row["feature"], row["importance"], row["rank"])
+    importance = None
+    if tree_stage(fit.model) is not None:
+        importance = rank_features(split_importance(spark, fit.model, paths["model"]))
+        for row in importance.collect():
+            log.info("feature %s: %d splits (rank %d)", row["feature"], row["importance"], row["rank"])
     return RunResult(
-        scores, selection.chosen, fit.accuracy, fit.auc, heldout_auc, fit.model, importance, paths
+        scores, n_trees, fit.accuracy, fit.auc, heldout_auc, fit.model, importance, paths
     )

@@ -722,3 +722,53 @@ BACKTEST_TRAINING_TABLES_SQL = _with(
         for k, (c, _) in enumerate(_BACKTEST_CUTOFFS)
     ),
 )
+
+SCORE_DECILES_SQL = """
+WITH placed AS (
+  SELECT *, CAST(ceil(10 * row_number() OVER (PARTITION BY run_id ORDER BY p DESC, score_id)
+    / count(*) OVER (PARTITION BY run_id)) AS INTEGER) AS decile FROM holdout_scores),
+runs AS (SELECT run_id, avg(label) AS base, sum(label) AS buyers FROM holdout_scores GROUP BY run_id),
+tenths AS (SELECT run_id, decile, count(*) AS n_rows, sum(label) AS n_pos, avg(p) AS mean_p FROM placed GROUP BY ALL)
+SELECT run_id, decile, n_rows, n_pos, mean_p, n_pos / n_rows AS positive_rate,
+  n_pos / n_rows / nullif(base, 0) AS lift,
+  sum(n_pos) OVER (PARTITION BY run_id ORDER BY decile) / nullif(buyers, 0) AS captured
+FROM tenths JOIN runs USING (run_id)"""
+
+REPURCHASE_CURVE_SQL = _with(
+    _CLEAN
+    + """,
+times AS (SELECT customer_id, order_pay_time AS t, min(order_pay_time) OVER (PARTITION BY customer_id) AS t1
+  FROM clean WHERE order_pay_time IS NOT NULL),
+ends AS (SELECT customer_id, CAST(min(t1) AS DATE) AS d1, CAST(min(t) FILTER (WHERE t > t1) AS DATE) AS d2
+  FROM times GROUP BY customer_id),
+followed AS (SELECT d2 IS NOT NULL AS again,
+  date_diff('day', d1, coalesce(d2, (SELECT CAST(max(t) AS DATE) FROM times))) AS days FROM ends),
+steps AS (SELECT f.days, (SELECT count(*) FROM followed g WHERE g.days >= f.days) AS n_at_risk, count(*) AS n_repurchased
+  FROM followed f WHERE again GROUP BY f.days)""",
+    """
+SELECT CAST(days AS INTEGER) AS days, n_at_risk, n_repurchased,
+  1 - (SELECT product(1 - b.n_repurchased / b.n_at_risk) FROM steps b WHERE b.days <= a.days) AS repurchase_prob
+FROM steps a""",
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH both_tables AS (
+  SELECT 1 AS t, feature, v FROM (
+    SELECT CAST(COLUMNS(* EXCLUDE (customer_id, label)) AS DOUBLE) FROM ({TRAINING_TABLE_SQL}))
+    UNPIVOT INCLUDE NULLS (v FOR feature IN (*))
+  UNION ALL
+  SELECT 0 AS t, feature, v FROM (
+    SELECT CAST(COLUMNS(* EXCLUDE (customer_id)) AS DOUBLE) FROM ({SCORING_TABLE_SQL}))
+    UNPIVOT INCLUDE NULLS (v FOR feature IN (*))),
+summary AS (
+  SELECT feature, avg(CAST(v IS NULL AS INTEGER)) FILTER (WHERE t = 1) AS missing_train,
+    avg(CAST(v IS NULL AS INTEGER)) FILTER (WHERE t = 0) AS missing_score,
+    avg(v) FILTER (WHERE t = 1) AS mean_train, avg(v) FILTER (WHERE t = 0) AS mean_score,
+    count(v) FILTER (WHERE t = 1) AS nt, count(v) FILTER (WHERE t = 0) AS ns FROM both_tables GROUP BY feature),
+running AS (
+  SELECT feature, sum(t) OVER upto AS ct, sum(1 - t) OVER upto AS cs
+  FROM (SELECT feature, t, round(v, 6) AS v FROM both_tables WHERE v IS NOT NULL)
+  WINDOW upto AS (PARTITION BY feature ORDER BY v)),
+ks AS (SELECT feature, max(abs(ct / nullif(nt, 0) - cs / nullif(ns, 0))) AS ks
+  FROM running JOIN summary USING (feature) GROUP BY feature)
+SELECT feature, missing_train, missing_score, mean_train, mean_score, ks FROM summary LEFT JOIN ks USING (feature)"""
