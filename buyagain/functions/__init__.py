@@ -2,7 +2,6 @@
 
 from buyagain.functions.columns import (
     apply_threshold,
-    horizon_end,
     listing_days,
     nan_to_null,
     parse_double_text,

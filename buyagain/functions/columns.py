@@ -37,12 +37,6 @@ def recency_days(last_date: Column | str, anchor: Column | str | dt.date) -> Col
     return (F.datediff(anchor_col, _col(last_date)) + F.lit(1)).cast("int")
 
 
-def horizon_end(start: Column | str | dt.date, days: int) -> Column:
-    """The date ``days`` days after ``start``."""
-    start_col = F.lit(start) if isinstance(start, dt.date) else _col(start)
-    return F.date_add(start_col, days)
-
-
 def apply_threshold(p: Column | str, threshold: Column | str | float) -> Column:
     """Class 1 when the probability is strictly above the threshold, else 0."""
     t = F.lit(threshold) if isinstance(threshold, (int, float)) else _col(threshold)

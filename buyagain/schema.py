@@ -79,14 +79,3 @@ EXPORT_TYPED_SCHEMA = T.StructType(
     [T.StructField("export_file", T.StringType(), True), T.StructField("line_no", T.LongType(), True)]
     + [T.StructField(n, t, True) for n, t in EXPORT_TYPED_FIELDS]
 )
-
-# Held-out predictions and the model runs that made them.
-HOLDOUT_SCORES_SCHEMA = T.StructType(
-    [
-        T.StructField("score_id", T.LongType(), True),
-        T.StructField("run_id", T.StringType(), True),
-        T.StructField("customer_id", T.LongType(), True),
-        T.StructField("label", T.IntegerType(), True),
-        T.StructField("p", T.DoubleType(), True),
-    ]
-)

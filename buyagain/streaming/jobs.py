@@ -31,6 +31,9 @@ from buyagain.streaming.tables import BATCH, UpsertLog
 
 ORDER_LINE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LINE_SCHEMA.fields)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order lines as they land (Parquet, declared schema), oldest files first."""
@@ -70,7 +73,8 @@ def stream_order_dedup(lines: DataFrame, out_path: str, checkpoint: str) -> Data
     arrive in batch order, so an order's first micro-batch already holds its
     first line; each micro-batch appends only the orders seen for the first
     time (first seen = last seen), into its own folder, which a replay of the
-    same micro-batch overwrites.  Everything runs in the JVM.
+    same micro-batch overwrites.  Everything runs in the JVM.  The state holds
+    one line per order for good, so it is kept on the executors' disks.
     """
     columns = ORDER_LINE_SCHEMA.fieldNames()
     rest = [c for c in columns if c not in ("batch_date", "line_seq", "order_id")]
@@ -88,8 +92,14 @@ def stream_order_dedup(lines: DataFrame, out_path: str, checkpoint: str) -> Data
         new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("order_id", "_first.*")
         new.select(*columns).write.mode("overwrite").parquet(f"{out_path}/{BATCH}={int(batch_id)}")
 
-    _run(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
-    return lines.sparkSession.read.parquet(out_path).select(*columns)
+    spark = lines.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        _run(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    return spark.read.parquet(out_path).select(*columns)
 
 
 # ----------------------------------------------------------------------------- running per-customer counts

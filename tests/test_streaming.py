@@ -1,6 +1,7 @@
 """Streaming jobs: restart from the checkpoint, replays and micro-batch cuts never change the result."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -115,3 +116,23 @@ def test_upsert_log_deletes_marked_keys(spark, run_dir):
     table.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1, deleted=spark.createDataFrame([(1,)], "k long"))
     assert sorted(tuple(r) for r in table.read().collect()) == [(2, "c")]
     assert sorted(tuple(r) for r in table.read(before_batch=1).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_snapshots_do_not_change_what_a_merge_table_holds(spark, run_dir):
+    from buyagain.streaming.tables import UpsertLog
+
+    frame = lambda *rows: spark.createDataFrame(rows, "k long, v string")
+    table = UpsertLog(spark, os.path.join(run_dir, "s"), ["k"], snapshot_every=2)
+    table.write(frame((1, "a"), (2, "b")), 0)
+    table.write(frame((3, "c")), 1, deleted=frame((1, "")))
+    held = lambda **at: sorted(tuple(r) for r in table.read(**at).collect())
+    for _ in range(2):  # the second time replays the batch
+        table.write(frame((2, "d")), 2)
+        assert held() == [(2, "d"), (3, "c")]
+    table.write(frame((1, "e")), 3)
+    table.write(frame((3, "f")), 4)
+    assert held() == [(1, "e"), (2, "d"), (3, "f")]
+    assert held(before_batch=2) == [(2, "b"), (3, "c")]
+    assert held(before_batch=4) == [(1, "e"), (2, "d"), (3, "c")]
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_batch#\d+L? >= 4", plan)  # older versions are not read
