@@ -231,6 +231,7 @@ def block_links(sets: list[np.ndarray]) -> list[int]:
 
 
 def _search_block(block: pa.Table) -> pa.Table:
+    block = block.sort_by("set_key")  # so that each group is a star around its smallest key
     keys = block["set_key"].to_numpy()
     lists = block["ngrams"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists

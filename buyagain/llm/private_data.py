@@ -104,8 +104,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """(doc_id, rules, spans) for every row: what the rules find, and that with what learned patterns add.
 
     Both are arrays of (kind: index in ``KINDS``, start, end) in code points, by kind and start. An added
-    span never overlaps one of the rules. Null and empty texts have none. Rows that share a doc_id and a
-    text get equal results. Only doc_id and text are read.
+    span never overlaps one of the rules. Null and empty texts have none. Rows that share a doc_id, also
+    a null one, and a text get equal results. Only doc_id and text are read.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select(
@@ -137,7 +137,9 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     added = tokens.where("kind < 0").drop("kind").join(_trusted_patterns(tokens), ["before", "form"])
     added = written(added.select("doc_id", "text_key", "kind", "start", "end"), "pattern_finds")
     added = added.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
-    joined = found.drop("tokens").join(added, ["doc_id", "text_key"], "left")
+    added = added.withColumnsRenamed({"doc_id": "in_doc", "text_key": "in_text"})
+    same_row = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
+    joined = found.drop("tokens").join(added, same_row, "left")
     every = F.when(F.col("more").isNull(), F.col("rules")).otherwise(F.sort_array(F.concat("rules", "more")))
     return joined.select("doc_id", "text_key", "rules", every.alias("spans"))
 
@@ -163,5 +165,5 @@ def redact(docs: DataFrame) -> DataFrame:
         ),
         lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.char_length(text))),
     )
-    same = (F.col("doc_id").cast("long") == F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__key"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__key"))
     return docs.join(found, same, "left").withColumn("text", F.when(F.col("__spans").isNull(), text).otherwise(clean)).select(*docs.columns)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from buyagain.llm import words
 
 #: White space beyond ASCII; a text that holds any is encoded in one piece.
-_WIDE_SPACE = "[\u0085   -     　]"
+_WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:

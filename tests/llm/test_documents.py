@@ -151,3 +151,14 @@ def test_connected_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(1, 25)] + [(100, 101), (101, 100), (200, 200), (None, 3)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {**{i: 1 for i in range(1, 26)}, 100: 100, 101: 100, 200: 200}
+
+
+def test_connected_components_of_stars_and_random_graphs(spark):
+    draw = np.random.default_rng(4)
+    for edges in ([(9, 1), (8, 1), (7, 2)], [(9, 1), (9, 2)], [tuple(map(int, e)) for e in draw.integers(0, 60, (45, 2))]):
+        group = {n: n for e in edges for n in e}
+        for _ in group:
+            for a, b in edges:
+                group[a] = group[b] = min(group[a], group[b])
+        got = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+        assert got == group

@@ -50,5 +50,10 @@ def test_learned_pattern_finds_an_unknown_identifier(spark):
     assert clean[1] == clean[12] == "please charge <CARD> today" and clean[14] == texts[13]
 
 
+def test_rows_without_a_doc_id_are_redacted(spark):
+    docs = documents(spark, ["mail jo@example.com", "nothing", None]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r["text"] or "" for r in private_data.redact(docs).collect()) == ["", "mail <EMAIL>", "nothing"]
+
+
 def test_no_documents(spark):
     assert private_data.redact(documents(spark, [])).count() == 0
