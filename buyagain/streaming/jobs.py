@@ -125,7 +125,7 @@ def stream_customer_order_counts(lines: DataFrame, table_path: str, checkpoint:
     def merge(batch: DataFrame, batch_id: int) -> None:
         known = batch.where(F.col("customer_id").isNotNull())
         new_pairs = known.select("customer_id", "order_id").distinct()
-        earlier = pairs.read(before_batch=batch_id)
+        earlier = pairs.read(before_batch=batch_id, touched=new_pairs)
         if earlier is not None:
             new_pairs = new_pairs.join(earlier, on=["customer_id", "order_id"], how="left_anti")
         pairs.write(new_pairs, batch_id)
@@ -134,7 +134,7 @@ def stream_customer_order_counts(lines: DataFrame, table_path: str, checkpoint:
         )
         delta = known.groupBy("customer_id").agg(F.min("order_pay_time").alias("_lo"), F.max("order_pay_time").alias("_hi"))
         delta = delta.join(added, on="customer_id", how="left")
-        stored = counts.read(before_batch=batch_id)
+        stored = counts.read(before_batch=batch_id, touched=known)
         if stored is not None:
             delta = delta.join(stored, on="customer_id", how="left")
         else:
@@ -222,7 +222,7 @@ def stream_new_customers(lines: DataFrame, table_path: str, checkpoint: str) ->
             .groupBy("customer_id")
             .agg(F.min("batch_date").alias("first_batch_date"))
         )
-        earlier = seen.read(before_batch=batch_id)
+        earlier = seen.read(before_batch=batch_id, touched=firsts)
         if earlier is not None:
             firsts = firsts.join(earlier.select("customer_id"), on="customer_id", how="left_anti")
         seen.write(firsts, batch_id)
@@ -268,11 +268,10 @@ def stream_repurchase_labels(lines: DataFrame, table_path: str, checkpoint: str,
         times = batch.where(F.col("customer_id").isNotNull() & F.col("order_pay_time").isNotNull()).select(
             "customer_id", "order_pay_time"
         )
-        stored = table.read(before_batch=batch_id)
+        stored = table.read(before_batch=batch_id, touched=times)
         if stored is not None:
-            touched = stored.join(times.select("customer_id").distinct(), on="customer_id", how="left_semi")
-            old = touched.select("customer_id", F.col("t1").alias("order_pay_time")).unionByName(
-                touched.where(F.col("t2").isNotNull()).select("customer_id", F.col("t2").alias("order_pay_time"))
+            old = stored.select("customer_id", F.col("t1").alias("order_pay_time")).unionByName(
+                stored.where(F.col("t2").isNotNull()).select("customer_id", F.col("t2").alias("order_pay_time"))
             )
             times = times.unionByName(old)
         table.write(two_smallest(times), batch_id)
@@ -299,7 +298,7 @@ def merge_clean_orders(orders_table: UpsertLog, batch: DataFrame, batch_id: int)
     Returns the orders whose stored line changed in this batch.
     """
     candidates = dedup_first(batch, ("order_id",), "line_seq")
-    stored = orders_table.read(before_batch=batch_id)
+    stored = orders_table.read(before_batch=batch_id, touched=candidates)
     if stored is not None:
         current = stored.select("order_id", F.col("line_seq").alias("_stored_seq"))
         candidates = candidates.join(current, on="order_id", how="left").where(
@@ -442,7 +441,7 @@ def stream_ingest_export(rows: DataFrame, folder: str, checkpoint: str) -> DataF
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch
-        for done in (typed.read(before_batch=batch_id), quarantine.read(before_batch=batch_id)):
+        for done in (table.read(before_batch=batch_id, touched=batch) for table in (typed, quarantine)):
             if done is not None:
                 fresh = fresh.join(done.select(*key), on=key, how="left_anti")
         checked = checked_rows(fresh).persist()

@@ -136,3 +136,18 @@ def test_snapshots_do_not_change_what_a_merge_table_holds(spark, run_dir):
     assert held(before_batch=4) == [(1, "e"), (2, "d"), (3, "c")]
     plan = table.read()._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*_batch#\d+L? >= 4", plan)  # older versions are not read
+    some = table.read(touched=frame((1, ""), (3, ""), (9, "")))
+    assert sorted(tuple(r) for r in some.collect()) == [(1, "e"), (3, "f")]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket#\d+ IN", plan)  # nor are folders without such keys
+
+
+def test_one_batch_per_trigger_with_snapshots_equals_one_pass(spark, log, run_dir, monkeypatch):
+    from buyagain.streaming.tables import UpsertLog
+
+    monkeypatch.setattr(S, "UpsertLog", lambda *args: UpsertLog(*args, snapshot_every=2, buckets=4))
+    pattern = land(log, os.path.join(run_dir, "landing"), batch_dates(log))
+    run = lambda files, name: S.stream_customer_order_counts(
+        S.line_stream(spark, pattern, files), os.path.join(run_dir, name), os.path.join(run_dir, f"{name}-ckpt")
+    )
+    assert rows(run(1, "single"), "customer_id") == rows(run(100, "whole"), "customer_id")
