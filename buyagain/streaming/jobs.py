@@ -210,11 +210,13 @@ def stream_new_customers(lines: DataFrame, table_path: str, checkpoint: str) ->
 
     A customer's first batch is decided against the customers recorded by
     earlier micro-batches; the record and the per-batch counts are written per
-    micro-batch, so a replayed micro-batch overwrites its own output.
+    micro-batch, so a replayed micro-batch overwrites its own output.  The lines
+    of one batch date may come in several micro-batches: each keeps its own part
+    of the counts, and the parts are summed.
     """
     spark = lines.sparkSession
     seen = UpsertLog(spark, f"{table_path}/seen", ["customer_id"], "customer_id bigint, first_batch_date date")
-    counts = UpsertLog(spark, f"{table_path}/counts", ["batch_date"], "batch_date date, n_lines bigint, n_new_customers bigint")
+    counts = UpsertLog(spark, f"{table_path}/counts", ["batch_date", "part"], "batch_date date, n_lines bigint, n_new_customers bigint, part bigint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -232,13 +234,14 @@ def stream_new_customers(lines: DataFrame, table_path: str, checkpoint: str) ->
             F.count(F.lit(1)).alias("n_new_customers")
         )
         counts.write(
-            per_batch.join(new_per_batch, on="batch_date", how="left").fillna(0, subset=["n_new_customers"]),
+            per_batch.join(new_per_batch, on="batch_date", how="left")
+            .fillna(0, subset=["n_new_customers"])
+            .withColumn("part", F.lit(batch_id).cast("long")),
             batch_id,
         )
 
     _for_each_batch(lines, merge, checkpoint)
-    log = counts._log()
-    return log.groupBy("batch_date").agg(
+    return counts.read().groupBy("batch_date").agg(
         F.sum("n_lines").cast("long").alias("n_lines"), F.sum("n_new_customers").cast("long").alias("n_new_customers")
     )
 

@@ -151,3 +151,13 @@ def test_one_batch_per_trigger_with_snapshots_equals_one_pass(spark, log, run_di
         S.line_stream(spark, pattern, files), os.path.join(run_dir, name), os.path.join(run_dir, f"{name}-ckpt")
     )
     assert rows(run(1, "single"), "customer_id") == rows(run(100, "whole"), "customer_id")
+
+
+def test_new_customers_of_a_date_spread_over_many_micro_batches(spark, log, run_dir, monkeypatch):
+    from buyagain.streaming.tables import UpsertLog
+
+    monkeypatch.setattr(S, "UpsertLog", lambda *args: UpsertLog(*args, snapshot_every=2, buckets=4))
+    pattern = land(log, os.path.join(run_dir, "landing"), batch_dates(log))
+    lines = S.line_stream(spark, pattern, 1).withColumn("batch_date", F.lit("2020-01-01").cast("date"))
+    got = S.stream_new_customers(lines, os.path.join(run_dir, "new"), os.path.join(run_dir, "ckpt")).collect()
+    assert [(r["n_lines"], r["n_new_customers"]) for r in got] == [(11, 5)]
