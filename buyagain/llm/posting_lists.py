@@ -2,8 +2,10 @@
 
 Centroids of a bounded sample stand for the lists. Each vector joins its nearest list and, near a
 boundary, further ones whose centroids are almost as close. Centroids are found by a greedy walk over
-their neighbour graph, which fits in every task's memory. A query reads the lists whose centroids lie
-within a ratio of its nearest one. A list too long for one task is searched in parts, all of them.
+their neighbour graph, which fits in every task's memory. A query reads the lists of its nearest
+centroids: as many as give the wanted recall, measured against brute force over all rows for a sample
+of the queries. A list too long for one task is searched in parts, all of them. The k-th best row of the
+sample bounds a query's k-th best of all, so lists need not return what scores less.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from buyagain.llm.storage import written
 
 SAMPLE, LIST_ROWS, MOST_LISTS = 20_000, 400, 4096
 NEIGHBOURS, BEAM = 12, 24
-#: Lists a vector joins and a query reads: at most so many, within this ratio of the nearest distance.
+#: Lists a vector joins: at most so many, within this ratio of the nearest distance.
 JOIN, JOIN_RATIO = 4, 1.12
-READ, READ_RATIO = 24, 1.45
+#: Queries read enough lists to find this share of the true neighbours of so many sampled queries.
+RECALL, MEASURED = 0.95, 256
 PART_ROWS = 4096
 
 
@@ -54,6 +57,12 @@ class CentroidGraph:
             held = new
 
 
+    def ordered(self, queries: np.ndarray) -> np.ndarray:
+        """Numbers of all centroids for each query vector, nearest first."""
+        away = (self.points**2).sum(axis=1) - 2 * queries @ self.points[:, :-1].T
+        return np.argsort(away, axis=1, kind="stable")
+
+
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10, seed: int = 5) -> CentroidGraph:
     """Balanced k-means: a list that grew too long pushes its border vectors to the next ones."""
     draw = np.random.default_rng(seed)
@@ -72,38 +81,85 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 10, seed: int =
     return CentroidGraph(points, links, draw.permutation(len(points))[:BEAM])
 
 
+def lists_to_read(posted: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> int:
+    """How many of its nearest lists a query must read so that ``RECALL`` of the true neighbours are found.
+
+    The true neighbours of at most ``MEASURED`` queries come from one pass over all rows.
+    """
+    some = queries.select("vec_id", "v").orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED).toArrow()
+    if not some.num_rows:
+        return 1
+    ids, asked = some["vec_id"].to_numpy(), vectors.matrix(some["v"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = vectors.best_of(batch.column("vec_id").to_numpy(), vectors.matrix(batch.column("v")), ids, asked, k)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+
+    hits = posted.where("home").select("vec_id", "v").mapInArrow(compare, "query_id long, vec_id long, score double")
+    true = F.broadcast(vectors.ranked(hits.distinct(), k).select("query_id", "vec_id"))
+    # At most MEASURED * k neighbours, each in at most JOIN lists.
+    held = posted.select("vec_id", "list").join(true, "vec_id").groupBy("query_id", "vec_id").agg(F.collect_set("list").alias("lists")).collect()
+    if not held:
+        return 1
+    place = dict(zip(ids.tolist(), np.argsort(graph.ordered(asked), axis=1)))
+    needed = np.sort([place[r["query_id"]][r["lists"]].min() + 1 for r in held])
+    return int(needed[int(np.ceil(RECALL * len(needed))) - 1])
+
+
 def approximate_top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): about the k largest inner products of each query among ``rows``.
 
     Both tables are (vec_id long, v array<double>) with distinct ids in ``queries``. Every row is
-    indexed. A row with the query's own id is no candidate. Ties go to the smaller vec_id.
+    indexed. A row with the query's own id is no candidate. Ties go to the smaller vec_id. A query gets
+    fewer than k rows only if there are no more.
     """
-    sample = vectors.sampled(rows, SAMPLE)
-    if not len(sample):
+    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "v").toArrow()
+    if not drawn.num_rows:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    sample = vectors.matrix(drawn["v"])
+    # One row of each id, as repeated rows are one hit.
+    sample_ids, first = np.unique(drawn["vec_id"].to_numpy(), return_index=True)
+    known = sample[first]
     total, most = rows.agg(F.count("*"), F.max(vectors.square())).first()
     graph = fit_centroids(vectors.lift(sample, most), min(MOST_LISTS, max(1, total // LIST_ROWS)))
 
-    def lists_of(df: DataFrame, query: bool) -> DataFrame:
-        limit, ratio = (READ, READ_RATIO) if query else (JOIN, JOIN_RATIO)
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                v = vectors.matrix(batch.column("v"))
-                number, away = graph.nearest(np.hstack((v, np.zeros((len(v), 1)))) if query else vectors.lift(v, most))
-                row, place = np.nonzero(away[:, :limit] <= ratio * away[:, :1] + 1e-9)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(number[row, place].astype(np.int64)), *(c.take(pa.array(row)) for c in batch.columns)], ["list", "vec_id", "v"]
-                )
-
-        return df.select("vec_id", "v").mapInArrow(choose, "list long, vec_id long, v array<double>")
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                number, away = graph.nearest(vectors.lift(vectors.matrix(batch.column("v")), most))
+                row, place = np.nonzero(away[:, :JOIN] <= JOIN_RATIO * away[:, :1] + 1e-9)
+                lists = [pa.array(number[row, place].astype(np.int64)), pa.array(place == 0)]
+                yield pa.RecordBatch.from_arrays([*lists, *(c.take(pa.array(row)) for c in batch.columns)], ["list", "home", "vec_id", "v"])
+
+    posted = rows.select("vec_id", "v").mapInArrow(post, "list long, home boolean, vec_id long, v array<double>")
+    posted = written(posted, "posting_lists")
+    least = lists_to_read(posted, queries, graph, k)
+    # One row per centroid, so at most MOST_LISTS rows. One id in each list may be the query's own.
+    others = np.zeros(len(graph.points), np.int64)
+    for r in posted.where("home").groupBy("list").agg(F.count_distinct("vec_id").alias("n")).collect():
+        others[r["list"]] = r["n"] - 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 256):
+                some = batch.slice(a, 256)
+                v = vectors.matrix(some.column("v"))
+                scores = np.where(some.column("vec_id").to_numpy()[:, None] == sample_ids, -np.inf, v @ known.T)
+                kth = np.partition(scores, -k, axis=1)[:, -k] if len(known) >= k else np.full(len(v), -np.inf)
+                floor = np.where(np.isfinite(kth), kth - 1e-9 * (1 + np.abs(kth)), -np.inf)
+                number = graph.ordered(v)
+                before = np.cumsum(others[number], axis=1) - others[number]
+                row, place = np.nonzero((np.arange(number.shape[1]) < least) | (before < k))
+                # The first lists return k rows whatever they score.
+                bound = np.where(before[row, place] < k, -np.inf, floor[row])
+                lists = [pa.array(number[row, place].astype(np.int64)), pa.array(bound)]
+                yield pa.RecordBatch.from_arrays([*lists, *(c.take(pa.array(row)) for c in some.columns)], ["list", "floor", "vec_id", "v"])
 
-    posted = written(lists_of(rows, False), "posting_lists")
-    # One row per centroid, so at most MOST_LISTS rows.
     parts = F.broadcast(posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")))
-    posted = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    asked = lists_of(queries, True).join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    posted = posted.drop("home").join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    asked = queries.select("vec_id", "v").mapInArrow(ask, "list long, floor double, vec_id long, v array<double>").join(parts, "list")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     hits = vectors.search_groups(posted.drop("parts"), asked.drop("parts"), ["list", "part"], k)
     return vectors.ranked(hits.distinct(), k)

@@ -67,13 +67,20 @@ def best_of(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: n
 
 
 def search_groups(rows: DataFrame, queries: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The k best rows of each query within every group that the query is sent to."""
+    """The k best rows of each query within every group that the query is sent to.
+
+    If ``queries`` has a column ``floor``, only rows that score at least that much are returned.
+    """
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         names = [x.split()[0] for x in _HITS.split(", ")]
         if not left.num_rows or not right.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
         found = best_of(left["vec_id"].to_numpy(), matrix(left["v"]), right["vec_id"].to_numpy(), matrix(right["v"]), k)
+        if "floor" in right.column_names:
+            order = np.argsort(right["vec_id"].to_numpy())
+            least = right["floor"].to_numpy()[order][np.searchsorted(right["vec_id"].to_numpy()[order], found[0])]
+            found = [x[found[2] >= least] for x in found]
         return pa.table(list(found), names)
 
     return rows.groupBy(keys).cogroup(queries.groupBy(keys)).applyInArrow(search, _HITS)

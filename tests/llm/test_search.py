@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from buyagain.llm import vectors
+from buyagain.llm import posting_lists, vectors
 from buyagain.llm.pivot_search import exact_top_k
 from buyagain.llm.posting_lists import approximate_top_k
 
@@ -44,6 +44,17 @@ def test_approximate_search_finds_nine_of_ten(spark):
     assert len({(r["query_id"], r["vec_id"]) for r in got} & {(q, i) for q, _, i, _ in want}) >= 0.9 * len(want)
 
 
+def test_approximate_search_among_many_lists(spark, monkeypatch):
+    """Vectors without clusters have their neighbours in many lists, and lists here are shorter than k."""
+    monkeypatch.setattr(posting_lists, "LIST_ROWS", 12)
+    v = np.random.default_rng(3).normal(0, 1, (4000, 16))
+    rows = vectors.usable(table(spark, v)).cache()
+    got = approximate_top_k(rows, rows.where("vec_id % 40 = 0"), 20).collect()
+    want = brute_force(v, range(0, 4000, 40), 20)
+    assert len(got) == len(want)
+    assert len({(r["query_id"], r["vec_id"]) for r in got} & {(q, i) for q, _, i, _ in want}) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
 def test_odd_vectors(spark, search):
     data = [(0, [1.0, 2.0]), (1, [1.0, None]), (2, None), (3, [float("nan"), 1.0]), (4, [float("inf"), 0.0]), (5, [2.0]), (5, [2.0]), (None, [1.0, 1.0])]
