@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from buyagain.llm import words
 from buyagain.llm.pieces import PieceTrie, by_size, read_pieces
-from buyagain.llm.folds import about, held_out
+from buyagain.llm.folds import held_out
+from buyagain.llm.storage import written
 
 #: Probability of a byte that is read without a piece.
 BYTE = 1e-5
@@ -72,9 +73,9 @@ class LanguageModel:
             yield row, np.stack([np.bincount(text, one[:, i], len(offsets) - 1) for i in range(k)], axis=1)
 
 
-def fit_piece_chances(counted: dict[str, np.ndarray], trie: PieceTrie, pieces: int, rounds: int = 4) -> np.ndarray:
+def fit_piece_chances(counted: dict[bytes, np.ndarray], trie: PieceTrie, pieces: int, rounds: int = 4) -> np.ndarray:
     """Piece probabilities per language from {word: its count in each language}, by expectation-maximisation."""
-    texts = [w.encode()[:LONGEST] for w in counted]
+    texts = [w[:LONGEST] for w in counted]
     weight = np.array(list(counted.values()), float)
     lengths = np.array([len(t) for t in texts])
     raw, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths
@@ -108,22 +109,26 @@ def fit_piece_chances(counted: dict[str, np.ndarray], trie: PieceTrie, pieces: i
 def fit_language_model(docs: DataFrame, vocabulary: str, most_docs: int = 4000, most_words: int = 40_000) -> LanguageModel:
     """Learn one piece model per value of ``lang`` from documents outside the held-out fold.
 
-    The fit is bounded: about ``most_docs`` documents, chosen by a hash of doc_id, and their
-    ``most_words`` most frequent (language, word) pairs. Rows with a null lang or text teach nothing.
+    The fit is bounded for each language by itself, so that a rare one, or one whose words hardly
+    repeat, is learned too: about ``most_docs`` of its documents, chosen by a hash of doc_id, and their
+    ``most_words`` most frequent words. Rows with a null lang or without a word teach nothing.
     """
-    labelled = docs.where(~held_out()).where("lang is not null and text is not null")
-    split = F.explode(F.split(F.lower("text"), "[ \\t-\\r]+")).alias("word")
-    counts = about(labelled.select("doc_id", "lang", "text"), most_docs).select("lang", split).where("word <> ''")
-    top = counts.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(most_words).collect()
-    languages = sorted({r["lang"] for r in top})
+    labelled = docs.where(~held_out()).where("lang is not null").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    sizes = labelled.groupBy("lang").count()
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
     if not languages:
         raise ValueError("no document outside the held-out fold has both a text and a lang")
-    counted: dict[str, np.ndarray] = {}
-    for r in top:
-        counted.setdefault(r["word"], np.zeros(len(languages)))[languages.index(r["lang"])] += r["count"]
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(most_docs) / F.col("count") * (1 << 30)
+    some = labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(chosen)
+    split = F.explode(F.split(F.lower("text"), "[ \\t-\\r]+")).alias("word")
+    counts = written(some.select("lang", split).where("word <> ''").groupBy("lang", "word").count(), "word_counts")
     pieces, scores, _ = read_pieces(vocabulary)
     trie = PieceTrie({p.strip(): i for p, i in pieces.items() if p.strip()})
-    return LanguageModel(languages, trie, fit_piece_chances(counted, trie, len(scores)))
+    chances = []
+    for lang in languages:  # one at a time, so that the driver holds the words of one language
+        top = counts.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(most_words).collect()
+        chances.append(fit_piece_chances({r["word"].encode(): np.array([r["count"]]) for r in top}, trie, len(scores)))
+    return LanguageModel(languages, trie, np.hstack(chances))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

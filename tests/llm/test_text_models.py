@@ -73,6 +73,17 @@ def test_languages_of_held_out_documents(spark):
     assert np.mean(tested) > 0.97 and all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_a_rare_language_without_repeated_words_is_learned(spark):
+    """Made-up lines: most in a language whose words repeat, a few in one that never repeats a word."""
+    draw = random.Random(5)
+    common = [(i, "ka lo mi ka lo mi terun " * 5, "aa") for i in range(400)]
+    rare = [(i, " ".join("".join(draw.choice("漢字文書語") for _ in range(9)) for _ in range(6)), "cc") for i in range(400, 420)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    model = fit_language_model(docs, VOCABULARY, most_docs=100, most_words=4)
+    assert model.languages == ["aa", "cc"]
+    assert {(r["doc_id"] >= 400, r["lang_pred"]) for r in predict_language(docs, model).collect()} == {(False, "aa"), (True, "cc")}
+
+
 def test_toxicity_of_held_out_documents(spark):
     rows, labels = invented()
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
