@@ -25,6 +25,9 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Tokens that may identify somebody: five characters or more with a digit or an at sign.
 _TOKEN = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]{0,80}[0-9@])[^\x20\x09-\x0D]{5,}+"
 
+#: Groups of digits joined by single spaces, dots, hyphens or brackets, such as a phone or card number.
+_RUN = r"(?<![^\x20\x09-\x0D(])\+?[0-9]++(?:\)?[\x20.-]?\(?[0-9]++)++"
+
 _FOUND = "array<struct<start:int,end:int,found:string,before:string>>"
 
 #: A pattern is believed from this share of trusted identifiers, among at least so many different ones.
@@ -113,7 +116,10 @@ def find_private_data(docs: DataFrame) -> DataFrame:
         F.xxhash64(text).alias("text_key"),
         rule_spans(text).alias("rules"),
         F.transform(
-            _where(text.rlike("[0-9@]"), _finds(text, _TOKEN)),
+            F.concat(
+                _where(text.rlike("[0-9@]"), _finds(text, _TOKEN)),
+                F.filter(_where(text.rlike("[0-9]"), _finds(text, _RUN)), lambda x: F.contains(x["found"], F.lit(" "))),
+            ),
             lambda x: F.struct(
                 (x["start"] + F.char_length(F.regexp_extract(x["found"], "^[^A-Za-z0-9+]*", 0))).alias("start"),
                 F.regexp_replace(x["found"], "^[^A-Za-z0-9+]+|[^A-Za-z0-9]+$", "").alias("token"),

@@ -50,6 +50,16 @@ def test_learned_pattern_finds_an_unknown_identifier(spark):
     assert clean[1] == clean[12] == "please charge <CARD> today" and clean[14] == texts[13]
 
 
+def test_learned_patterns_cover_identifiers_with_spaces(spark):
+    cards = ["4111111111111111", "5500000000000004", "4012888888881881", "5105105105105100", "4000056655665556", "5555555555554444"]
+    cards += ["2223003122003222", "5200828282828210", "4242424242424242", "4000002500003155"]
+    spaced = lambda c: " ".join(c[i : i + 4] for i in range(0, 16, 4))
+    texts = [f"please charge {spaced(c)} today" for c in [*cards, "4111111111111119"]]
+    texts += [f"please ring +1 (974) 555-34{i} today" for i in range(10, 20)] + ["please ring +1 (9) 5-3436 today"]
+    clean = {r["doc_id"]: r["text"] for r in private_data.redact(documents(spark, texts)).collect()}
+    assert clean[11] == "please charge <CARD> today" and clean[22] == "please ring <PHONE> today"
+
+
 def test_rows_without_a_doc_id_are_redacted(spark):
     docs = documents(spark, ["mail jo@example.com", "nothing", None]).withColumn("doc_id", F.lit(None).cast("long"))
     assert sorted(r["text"] or "" for r in private_data.redact(docs).collect()) == ["", "mail <EMAIL>", "nothing"]
