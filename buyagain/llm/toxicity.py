@@ -21,6 +21,8 @@ from buyagain.llm.folds import about, held_out
 BUCKETS = 1 << 17
 SIZES = (3, 4, 5)
 THRESHOLD = 0.3
+#: Pieces of a long text that are read for training.
+PIECES = 10
 
 
 def word_grams(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,16 +134,23 @@ def train(texts: list[str], toxic: np.ndarray, share: float, size: int = 2, step
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most_chars: int = 3000) -> ToxicityModel:
     """Learn from labelled documents outside the held-out fold.
 
-    The fit is bounded: about ``most_docs`` labels of each class, chosen by a hash of doc_id, of which
-    texts over ``most_chars`` characters are left out. Null and other label values teach nothing.
+    The fit is bounded: about ``most_docs`` labels of each class, chosen by a hash of doc_id. A text over
+    ``most_chars`` characters is read in pieces of that length together, spread evenly from its start to
+    its end. Null and other label values teach nothing.
     """
     known = labels.where(~held_out()).where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), "toxic").distinct()
     n = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(n) < 2:
         raise ValueError("training needs labels of both classes outside the held-out fold")
     chosen = about(known.where("toxic = 1"), most_docs).union(about(known.where("toxic = 0"), most_docs))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.length("text") <= most_chars)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas().sort_values(["text", "toxic"])
+    size = most_chars // PIECES
+    start = lambda i: F.floor(i * (F.length("text") - size) / (PIECES - 1)).cast("int") + 1
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring("text", start(i), F.lit(size))), " ")
+    text = F.when(F.length("text") <= most_chars, F.col("text")).otherwise(spread).alias("text")
+    found = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    rows = found.select(text, "toxic").toPandas().sort_values(["text", "toxic"])
+    if rows["toxic"].nunique() < 2:
+        raise ValueError("training needs texts of both classes outside the held-out fold")
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(), n[1] / (n[0] + n[1]))
 
 

@@ -92,3 +92,14 @@ def test_toxicity_of_held_out_documents(spark):
     assert scored.count() == len(rows) and scored.where("toxicity between 0 and 1").count() == len(rows)
     tested = scored.where(held_out()).join(known, "doc_id").where("toxic is not null").collect()
     assert np.mean([(r["toxicity"] >= 0.3) == (r["toxic"] == 1) for r in tested]) > 0.9
+
+
+def test_toxicity_is_learned_from_long_texts(spark):
+    rows, labels = invented()
+    docs = spark.createDataFrame([(r[0], " ".join([r[1] or ""] * 40)) for r in rows], "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    assert docs.where("doc_id < 400 and length(text) <= 3000").count() == 0
+    tested = score_toxicity(docs, fit_toxicity(docs, known)).where(held_out()).join(known, "doc_id").where("toxic is not null").collect()
+    assert np.mean([(r["toxicity"] >= 0.3) == (r["toxic"] == 1) for r in tested]) > 0.9
+    with pytest.raises(ValueError, match="texts of both classes"):
+        fit_toxicity(docs.where("false"), known)
