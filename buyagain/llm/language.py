@@ -140,7 +140,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name = f"{id(model)}-{hash(model.chances.tobytes())}"
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = words.kept_in_worker(name, model)
+        own = words.kept_in_worker(name, lambda: model)
         for batch in batches:
             ids, letters = batch.column("doc_id"), batch.column("letters")
             for row, total in own.score(batch.column("text")):

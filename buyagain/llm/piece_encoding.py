@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyagain.llm import words
 from buyagain.llm.pieces import UnigramEncoder
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(path: str) -> UnigramEncoder:
     """One encoder per model file and Python worker."""
-    return UnigramEncoder(path)
+    return words.kept_in_worker(f"pieces {path}", lambda: UnigramEncoder(path))
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyagain.llm.byte_tokens import token_digest
 from buyagain.llm.folds import held_out
 from buyagain.llm.language import fit_language_model, predict_language
 from buyagain.llm.line_dedup import dedup_lines
@@ -67,6 +68,11 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_digest(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
 
 
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, as counts and checksums of the ids and of the bytes decoded from them."""
+    return token_digest(table(spark, folder, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+
+
 def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a hash of what the rules find, and all spans."""
     found = find_private_data(table(spark, folder, "documents"))

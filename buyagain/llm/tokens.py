@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +25,23 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def load_tokenizer(path: str):
+    """A tokenizer of the tokenizers library, which then works on the calling thread alone."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class Encoder:
-    """Token ids of texts by a byte-level BPE tokenizer file; special-token strings count as text."""
+    """Token ids of texts by a byte-level BPE tokenizer, as the library gives them for each whole text.
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    The string of a special token in a text becomes that token, which is the library's default.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.memo = words.Memo(np.uint32)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -50,13 +57,18 @@ class Encoder:
             cut[:-1] = space[:-1] & ~space[1:]
             for i in np.flatnonzero(wide[row : row + n]):
                 cut[offsets[i] : offsets[i + 1]] = False
+            text = raw.tobytes()
+            for special in self.special:  # white space before it belongs to the text ahead of it
+                at = text.find(special)
+                while at >= 0:
+                    cut[max(0, at - 1)] = False
+                    at = text.find(special, at + 1)
             inner = offsets[1:-1]
             cut[inner[inner < len(raw)] - 1] = False
             cut[offsets[:-1][offsets[:-1] < len(raw)]] = True
             starts = np.flatnonzero(cut)
             ends = np.append(starts[1:], len(raw))
             keys, first, back = np.unique(words.span_hashes(raw, starts, ends, words.EXACT), return_index=True, return_inverse=True)
-            text = raw.tobytes()
 
             def make(new, text=text, starts=starts, ends=ends, first=first):
                 ids, lengths = array("I"), []
@@ -73,10 +85,9 @@ class Encoder:
             yield row, words.take_ranges(self.memo.pool, at, lengths), until[np.searchsorted(starts, offsets)]
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder per tokenizer file and Python worker."""
-    return Encoder(path)
+    return words.kept_in_worker(f"tokens {path}", lambda: Encoder(load_tokenizer(path)))
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -159,7 +159,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     name = f"{id(model)}-{hash(model.embeddings.tobytes())}"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = words.kept_in_worker(name, model)
+        own = words.kept_in_worker(name, lambda: model)
         for batch in batches:
             found = [chance for _, chance in own.score(batch.column("text"))]
             column = pa.array(np.concatenate(found) if found else np.zeros(0))

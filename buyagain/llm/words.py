@@ -102,11 +102,11 @@ def take_ranges(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 class Memo:
     """Values of distinct 64-bit keys, computed once per Python worker and kept for later batches.
 
-    Each key owns a stretch of ``pool``. When the pool passes ``limit`` values it starts anew, so a
-    worker's memory stays bounded whatever the corpus holds; results do not depend on it.
+    Each key owns a stretch of ``pool``. When keys and pool together pass ``limit`` bytes all of it is
+    let go, so a worker's memory stays bounded whatever the corpus holds; results do not depend on it.
     """
 
-    def __init__(self, dtype: type, limit: int = 12_000_000):
+    def __init__(self, dtype: type, limit: int = 48 << 20):
         self.dtype, self.limit = dtype, limit
         self._clear()
 
@@ -121,7 +121,7 @@ class Memo:
         ``make`` gets the positions of the keys not seen before and returns their values, one
         after the other, and how many each has.
         """
-        if len(self.pool) > self.limit:
+        if sum(x.nbytes for x in (self.keys, self.starts, self.lengths, self.pool)) > self.limit:
             self._clear()
         at = np.searchsorted(self.keys, keys)
         known = at < len(self.keys)
@@ -142,9 +142,12 @@ class Memo:
 _kept: dict[str, object] = {}
 
 
-def kept_in_worker(name: str, value: object) -> object:
-    """The first value of that name in this Python worker, so that its memo serves later tasks; others are let go."""
+def kept_in_worker(name: str, make: Callable[[], object]) -> object:
+    """The value of that name in this Python worker, made once so that its memo serves later tasks.
+
+    Only the latest name is kept: a worker that goes on to another step lets the last one's model go.
+    """
     if name not in _kept:
         _kept.clear()
-        _kept[name] = value
+        _kept[name] = make()
     return _kept[name]
