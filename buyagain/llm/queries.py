@@ -11,6 +11,7 @@ from buyagain.llm.language import fit_language_model, predict_language
 from buyagain.llm.line_dedup import dedup_lines
 from buyagain.llm.ngram_join import similar_groups
 from buyagain.llm.packing import pack_documents
+from buyagain.llm.phrases import collocations
 from buyagain.llm.piece_encoding import piece_digest
 from buyagain.llm.pivot_search import exact_top_k
 from buyagain.llm.posting_lists import approximate_top_k
@@ -73,6 +74,11 @@ def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_digest(table(spark, folder, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
 def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a hash of what the rules find, and all spans."""
     found = find_private_data(table(spark, folder, "documents"))
