@@ -3,15 +3,17 @@
 The rules find emails, IP addresses, payment cards and phone numbers. Their finds are seeds: the word
 before a seed and the seed's form (digits and letters blurred) make a pattern. Patterns and the
 identifiers they surround are a graph. A pattern is trusted by the share of its identifiers that are
-trusted, an identifier by its best pattern, in turns. Trusted patterns then mark identifiers that no
-rule knows, such as a card number with a wrong digit. All steps are built-in column functions.
+trusted, an identifier by its best pattern, in turns. Trusted patterns mark identifiers that no rule
+knows, such as a card number with a wrong digit, and these are seeds of further patterns in the next
+turn. All steps are built-in column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyagain.llm.arrays import before_each, let
 from buyagain.llm.storage import written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,6 +30,9 @@ _TOKEN = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]{0,80}[0-9@])[^\x20\x09-\x0D]
 #: Groups of digits joined by single spaces, dots, hyphens or brackets, such as a phone or card number.
 _RUN = r"(?<![^\x20\x09-\x0D(])\+?[0-9]++(?:\)?[\x20.-]?\(?[0-9]++)++"
 
+#: Characters of the pieces that a text is cut into for redaction.
+_CHUNK = 4096
+
 _FOUND = "array<struct<start:int,end:int,found:string,before:string>>"
 
 #: A pattern is believed from this share of trusted identifiers, among at least so many different ones.
@@ -39,15 +44,16 @@ def _finds(text: Column, pattern: str) -> Column:
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")
     )
-    start = lambda state, x: state["at"] + F.char_length(x["gap"])
-    end = lambda state, x: start(state, x) + F.char_length(x["found"])
-    one = lambda state, x: F.struct(start(state, x).alias("start"), end(state, x).alias("end"), x["found"].alias("found"), x["gap"].alias("before"))
-    return F.aggregate(
-        F.filter(parts, lambda x: x["found"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("out")),
-        lambda state, x: F.struct(end(state, x).alias("at"), F.concat(state["out"], F.array(one(state, x))).alias("out")),
-        lambda state: state["out"],
-    )
+
+    def place(parts: Column, at: Column) -> Column:
+        start = lambda x, i: F.get(at, i) + F.char_length(x["gap"])
+        return F.transform(parts, lambda x, i: F.struct(
+            start(x, i).alias("start"), (start(x, i) + F.char_length(x["found"])).alias("end"), x["found"].alias("found"), x["gap"].alias("before")
+        ))
+
+    sizes = lambda parts: F.transform(parts, lambda x: F.char_length(x["gap"]) + F.char_length(x["found"]))
+    add = lambda a, b: a + b
+    return let(F.filter(parts, lambda x: x["found"].isNotNull()), lambda p: let(before_each(sizes(p), add, F.lit(0)), lambda at: place(p, at)))
 
 
 def _where(condition: Column, found: Column) -> Column:
@@ -89,20 +95,44 @@ def _trusted_patterns(tokens: DataFrame) -> DataFrame:
     edges = written(
         tokens.groupBy("before", "form", "token").agg(F.max("kind").alias("kind")).where("before <> ''"), "pattern_edges"
     )
-    trust = edges.select("token", F.when(F.col("kind") >= 0, 1.0).otherwise(0.0).alias("trust")).groupBy("token").agg(F.max("trust").alias("trust"))
+    known = edges.groupBy("token").agg(F.max("kind").alias("by_rule"))
+    known = known.select("token", "by_rule", F.col("by_rule").alias("kind"), (F.col("by_rule") >= 0).cast("double").alias("trust"))
     for _ in range(ROUNDS):
-        scored = written(edges.join(written(trust, "token_trust"), "token"), "pattern_graph")
+        scored = written(edges.drop("kind").join(written(known, "token_trust"), "token"), "pattern_graph")
         patterns = scored.groupBy("before", "form").agg(
-            F.avg("trust").alias("confidence"), F.sum((F.col("kind") >= 0).cast("int")).alias("seeds"), F.max("kind").alias("pattern_kind")
-        ).where((F.col("seeds") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE))
+            F.avg("trust").alias("confidence"), F.sum((F.col("kind") >= 0).cast("int")).alias("support"), F.max("kind").alias("pattern_kind")
+        ).where((F.col("support") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE))
         patterns = written(patterns, "patterns")
+        # What a trusted pattern surrounds has its kind from now on, and supports other patterns.
         best = scored.join(patterns, ["before", "form"], "left").groupBy("token").agg(
-            F.greatest(F.max((F.col("kind") >= 0).cast("double")), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("trust")
+            F.max("by_rule").alias("by_rule"), F.max(F.struct("confidence", "pattern_kind")).alias("best")
+        )
+        rule = F.col("by_rule") >= 0
+        known = best.select(
+            "token", "by_rule", F.when(rule, F.col("by_rule")).otherwise(F.coalesce("best.pattern_kind", F.lit(-1))).alias("kind"),
+            F.when(rule, 1.0).otherwise(F.coalesce("best.confidence", F.lit(0.0))).alias("trust"),
         )
-        trust = best
     return patterns.select("before", "form", F.col("pattern_kind").alias("kind"))
 
 
+def _with_rule_kind(found: DataFrame) -> DataFrame:
+    """One row per identifier, with the kind of a rule's find that it overlaps, or -1."""
+    row = ["doc_id", "text_key"]
+    tokens = found.select(*row, F.explode("tokens").alias("x")).select(*row, "x.*")
+    tokens = tokens.where(F.char_length("token") >= 5).withColumn("end", F.col("start") + F.char_length("token"))
+    ruled = found.where("size(tokens) > 0").select(*row, F.explode("rules").alias("x")).select(
+        *row, F.col("x.start"), F.lit(None).cast("string").alias("token"), F.lit(None).cast("string").alias("before"), "x.end", "x.kind"
+    )
+    events = tokens.withColumn("kind", F.lit(None).cast("int")).unionByName(ruled)
+    # The furthest end among the rules' finds that begin before an identifier, and the next find to begin.
+    upto = Window.partitionBy(*row).orderBy("start", F.col("kind").isNull())
+    after = Window.partitionBy(*row).orderBy(F.desc("start"), F.col("kind").isNotNull())
+    rule = lambda edge: F.when(F.col("kind").isNotNull(), F.struct(edge, "kind"))
+    events = events.withColumn("last", F.max(rule("end")).over(upto)).withColumn("next", F.min(rule("start")).over(after))
+    kind = F.when(F.col("last.end") > F.col("start"), F.col("last.kind")).when(F.col("next.start") < F.col("end"), F.col("next.kind")).otherwise(-1)
+    return events.where("kind is null").select(*row, "start", "end", "token", "before", kind.alias("kind")).distinct()
+
+
 def find_private_data(docs: DataFrame) -> DataFrame:
     """(doc_id, rules, spans) for every row: what the rules find, and that with what learned patterns add.
 
@@ -128,18 +158,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
         ).alias("tokens"),
     )
     found = written(found, "private_data")
-    tokens = found.where("size(tokens) > 0").select("doc_id", "text_key", "rules", F.explode("tokens").alias("x")).select(
-        "doc_id", "text_key", "rules", "x.*", (F.col("x.start") + F.char_length("x.token")).alias("end")
-    )
-    same = F.filter("rules", lambda r: (r["start"] < F.col("end")) & (r["end"] > F.col("start")))
     form = F.regexp_replace(F.regexp_replace(F.regexp_replace("token", "[A-Za-z]+", "a"), "[0-9]", "9"), "9{1,3}", "9")
-    tokens = written(
-        tokens.where(F.char_length("token") >= 5).select(
-            "doc_id", "text_key", "start", "end", "token", "before", form.alias("form"),
-            F.when(F.size(same) > 0, same[0]["kind"]).otherwise(-1).alias("kind"),
-        ),
-        "identifier_tokens",
-    )
+    tokens = written(_with_rule_kind(found).withColumn("form", form), "identifier_tokens")
     added = tokens.where("kind < 0").drop("kind").join(_trusted_patterns(tokens), ["before", "form"])
     added = written(added.select("doc_id", "text_key", "kind", "start", "end"), "pattern_finds")
     added = added.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
@@ -163,13 +183,21 @@ def redact(docs: DataFrame) -> DataFrame:
     names = F.array(*(F.lit(f"<{k.upper()}>") for k in KINDS))
     text = F.col("text")
     by_start = F.array_sort(F.transform("__spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-    clean = F.aggregate(
-        by_start,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out"))).otherwise(
-            F.struct(x["end"].alias("at"), F.concat(s["out"], F.array(F.substring(text, s["at"] + 1, x["start"] - s["at"]), names[x["kind"]])).alias("out"))
-        ),
-        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.char_length(text))),
-    )
+
+    def replaced(chunks: Column, spans: Column, at: Column) -> Column:
+        """The text with its spans replaced; ``at`` is where the text before each span ended."""
+
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / _CHUNK).cast("int")
+            some = F.slice(chunks, first + 1, F.floor(end / _CHUNK).cast("int") - first + 1)
+            return F.substring(F.array_join(some, ""), start % _CHUNK + 1, end - start)
+
+        out = F.transform(spans, lambda x, i: F.when(x["start"] >= F.get(at, i), F.concat(piece(F.get(at, i), x["start"]), names[x["kind"]])).otherwise(""))
+        return F.concat(F.array_join(out, ""), piece(F.array_max(F.transform(spans, lambda x: x["end"])), F.char_length(text)))
+
+    # A long text is cut once, so that no span walks through it from its start.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+    ends = lambda s: before_each(F.transform(s, lambda x: x["end"]), lambda a, b: F.greatest(a, b), F.lit(0))
+    clean = let(by_start, lambda s: let(chunks, lambda c: let(ends(s), lambda at: replaced(c, s, at))))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__key"))
     return docs.join(found, same, "left").withColumn("text", F.when(F.col("__spans").isNull(), text).otherwise(clean)).select(*docs.columns)

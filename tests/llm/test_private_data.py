@@ -1,6 +1,7 @@
 """All addresses and numbers in these texts are made up."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 from samples import documents
@@ -60,6 +61,27 @@ def test_learned_patterns_cover_identifiers_with_spaces(spark):
     assert clean[11] == "please charge <CARD> today" and clean[22] == "please ring <PHONE> today"
 
 
+def test_discovered_identifiers_lead_to_further_patterns(spark):
+    """Made-up member codes: some follow a phrase that the rules trust, and only these connect the second phrase."""
+    cards = [str(c) for c in range(4111111111110000, 4111111111114000) if by_hand(str(c))]
+    wrong = [str(int(c) + 1) for c in cards[:30]]
+    texts = [f"please charge {c} today" for c in cards + wrong] + [f"refund to {c} today" for c in [*wrong, "4999999999999991"]]
+    found = {r["doc_id"]: [tuple(x) for x in r["spans"]] for r in private_data.find_private_data(documents(spark, texts)).collect()}
+    assert found[len(texts)] == [(2, 10, 26)]
+
+
+def test_a_long_text_full_of_numbers_takes_seconds(spark):
+    """Made-up log lines; the time of a text must not grow with the square of its finds."""
+    line = "user{0}@mail.example.com from 10.0.{1}.7 called +1 (555) 555-{2:04d}\n"
+    text = "".join(line.format(i, i % 256, i % 10000) for i in range(15000))
+    docs = documents(spark, ["warm up jo@example.com", text])
+    private_data.redact(docs.where("doc_id = 1")).collect()
+    began = time.monotonic()
+    clean = private_data.redact(docs).where("doc_id = 2").first()["text"]
+    assert clean == "<EMAIL> from <IP> called <PHONE>\n" * 15000
+    assert time.monotonic() - began < 60
+
+
 def test_rows_without_a_doc_id_are_redacted(spark):
     docs = documents(spark, ["mail jo@example.com", "nothing", None]).withColumn("doc_id", F.lit(None).cast("long"))
     assert sorted(r["text"] or "" for r in private_data.redact(docs).collect()) == ["", "mail <EMAIL>", "nothing"]
