@@ -25,9 +25,6 @@ BYTE = 1e-5
 #: Longer words count as several, so that no probability runs out of range.
 LONGEST = 40
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
-
 
 def _cut_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text of all words, long ones cut into stretches of at most ``LONGEST`` bytes."""
@@ -61,22 +58,24 @@ class LanguageModel:
         return out
 
     def score(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-        """Runs of a string column: (first row, summed log probability of each text in each language)."""
+        """Runs of a column of lower-case texts: (first row, summed log probability of each text in each language)."""
         k = len(self.languages)
         for row, raw, offsets in words.text_runs(column):
-            raw = _LOWER[raw]
             starts, ends, text = _cut_words(raw, offsets)
             keys, first, again = np.unique(words.span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
             make = lambda new: (self.word_scores(raw, starts[first[new]], (ends - starts)[first[new]]).ravel(), np.full(len(new), k))
             at, _ = self.memo.find(keys, make)
             one = self.memo.pool[at[:, None] + np.arange(k)][again] if len(keys) else np.zeros((0, k))
-            yield row, np.stack([np.bincount(text, one[:, i], len(offsets) - 1) for i in range(k)], axis=1)
+            total = np.zeros((len(offsets) - 1, k))
+            for i in range(k):
+                total[:, i] = np.bincount(text, one[:, i], len(total))
+            yield row, total
 
 
 def fit_piece_chances(counted: dict[bytes, np.ndarray], trie: PieceTrie, pieces: int, rounds: int = 4) -> np.ndarray:
     """Piece probabilities per language from {word: its count in each language}, by expectation-maximisation."""
-    texts = [w[:LONGEST] for w in counted]
-    weight = np.array(list(counted.values()), float)
+    texts, weight = zip(*((w[i : i + LONGEST], n) for w, n in counted.items() for i in range(0, len(w), LONGEST)))
+    weight = np.array(weight, float)
     lengths = np.array([len(t) for t in texts])
     raw, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths
     groups = []
@@ -111,13 +110,12 @@ def fit_language_model(docs: DataFrame, vocabulary: str, most_docs: int = 4000,
 
     The fit is bounded for each language by itself, so that a rare one, or one whose words hardly
     repeat, is learned too: about ``most_docs`` of its documents, chosen by a hash of doc_id, and their
-    ``most_words`` most frequent words. Rows with a null lang or without a word teach nothing.
+    ``most_words`` most frequent words. Rows with a null lang or without a word teach nothing; without
+    any other row the model knows no language.
     """
     labelled = docs.where(~held_out()).where("lang is not null").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     sizes = labelled.groupBy("lang").count()
     languages = sorted(r["lang"] for r in sizes.select("lang").collect())
-    if not languages:
-        raise ValueError("no document outside the held-out fold has both a text and a lang")
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(most_docs) / F.col("count") * (1 << 30)
     some = labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(chosen)
     split = F.explode(F.split(F.lower("text"), "[ \\t-\\r]+")).alias("word")
@@ -128,14 +126,14 @@ def fit_language_model(docs: DataFrame, vocabulary: str, most_docs: int = 4000,
     for lang in languages:  # one at a time, so that the driver holds the words of one language
         top = counts.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(most_words).collect()
         chances.append(fit_piece_chances({r["word"].encode(): np.array([r["count"]]) for r in top}, trie, len(scores)))
-    return LanguageModel(languages, trie, np.hstack(chances))
+    return LanguageModel(languages, trie, np.hstack(chances) if chances else np.zeros((len(scores), 0)))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row, from its whole text alone.
 
     The score is the probability of the chosen language among the learned ones. A null text or one
-    without a letter is ``und`` with score 0. Ties go to the language first in alphabetical order.
+    without a letter is ``und`` with score 0, as is every text if no language was learned. Ties go to the language first in alphabetical order.
     """
     name = f"{id(model)}-{hash(model.chances.tobytes())}"
 
@@ -144,14 +142,16 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             ids, letters = batch.column("doc_id"), batch.column("letters")
             for row, total in own.score(batch.column("text")):
+                if not own.languages:
+                    total = np.zeros((len(total), 1))
                 best = total.argmax(axis=1)
                 chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-                known = letters.slice(row, len(best)).to_numpy(zero_copy_only=False)
-                names = np.where(known, np.array(own.languages, object)[best], "und")
+                known = letters.slice(row, len(best)).to_numpy(zero_copy_only=False) & bool(own.languages)
+                names = np.where(known, np.array(own.languages or ["und"], object)[best], "und")
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(row, len(best)), pa.array(names, pa.string()), pa.array(np.where(known, chance, 0.0))],
                     ["doc_id", "lang_pred", "score"],
                 )
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(F.col("doc_id").cast("long"), "text", letters).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"), letters).mapInArrow(predict, "doc_id long, lang_pred string, score double")

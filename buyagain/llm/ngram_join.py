@@ -255,13 +255,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     classes = written(classes, "equal_sets")
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 4 / 5) / 10))
     sharing = shared_counts(described.where("n_shingles > 0"), buckets).join(classes, "set_key").where(F.col("shared") >= least)
-    sharing = written(sharing.select(F.col("first_doc").alias("doc_id")), "sharing_sets")
-    if sharing.count() <= 1_000_000:  # at most a few MB; a larger one is joined by a shuffle
-        sharing = F.broadcast(sharing)
-    left = written(
-        describe_sets(docs.join(sharing, "doc_id", "left_semi"), whole=True).select("set_key", "n_shingles", "ngrams").dropDuplicates(["set_key"]),
-        "whole_sets",
-    )
+    sharing = written(sharing.select("set_key", F.col("first_doc").alias("doc_id")), "sharing_sets")
+    small = sharing.count() <= 1_000_000  # at most a few MB; a larger one is joined by a shuffle
+    sent = lambda x: F.broadcast(x) if small else x
+    whole = describe_sets(docs.join(sent(sharing.select("doc_id")), "doc_id", "left_semi"), whole=True)
+    nameless = describe_sets(docs.where("doc_id is null"), whole=True).join(sent(sharing.where("doc_id is null").select("set_key")), "set_key", "left_semi")
+    left = whole.unionByName(nameless).select("set_key", "n_shingles", "ngrams").dropDuplicates(["set_key"])
+    left = written(left, "whole_sets")
 
     grams = left.select("set_key", "n_shingles", F.explode("ngrams").alias("gram"))
     holders = written(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "shared_ngrams")

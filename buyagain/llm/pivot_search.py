@@ -27,9 +27,11 @@ QUERY_ROWS = 20_000
 def exact_top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products of each query among ``rows``.
 
-    Both tables are (vec_id long, v array<double>) with distinct ids in ``queries``. A row with the
-    query's own id is no candidate. Ties go to the smaller vec_id; fewer candidates give fewer rows.
+    Both tables are (vec_id long, v array<double>). A row with the query's own id is no candidate. Ties
+    go to the smaller vec_id; fewer candidates give fewer rows. Repeated rows count once; of queries that
+    share an id but not a vector, the one with the smallest vector is searched.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("v").alias("v"))
     pivots = vectors.sampled(rows, PIVOTS)
     if not len(pivots):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -49,15 +51,19 @@ def exact_top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ring, held, last = (TaskContext.get().partitionId() << 32) - 1, RING_ROWS, -1
+        ring, held, last = (TaskContext.get().partitionId() << 32) - 1, RING_ROWS, (-1,)
         for batch in batches:
-            rings = []
-            for pivot in batch.column("pivot").to_pylist():
-                if pivot != last or held == RING_ROWS:
-                    ring, held, last = ring + 1, 0, pivot
-                held += 1
+            rings, fresh = [], []
+            for i, row in enumerate(zip(*(batch.column(c).to_pylist() for c in ("pivot", "distance", "vec_id")))):
+                if row == last:
+                    continue  # a repeated row is as far from its pivot
+                if row[0] != last[0] or held == RING_ROWS:
+                    ring, held = ring + 1, 0
+                last, held = row, held + 1
                 rings.append(ring)
-            yield pa.RecordBatch.from_arrays([pa.array(rings, pa.int64()), *batch.columns], ["ring", *batch.schema.names])
+                fresh.append(i)
+            kept = batch.take(pa.array(fresh, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(rings, pa.int64()), *kept.columns], ["ring", *kept.schema.names])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +74,7 @@ def exact_top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "v", "away"])
 
     keyed = written(rows.mapInArrow(key, "pivot int, distance double, vec_id long, v array<double>"), "pivot_keys")
-    keyed = keyed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance")
+    keyed = keyed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
     rings = written(keyed.mapInArrow(cut, "ring long, pivot int, distance double, vec_id long, v array<double>"), "pivot_rings")
     edges = written(
         rings.groupBy("ring").agg(F.first("pivot").alias("pivot"), F.min("distance").alias("inner"), F.max("distance").alias("outer")), "ring_edges"

@@ -61,20 +61,22 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = 0  # rows of one block of a file come in their order there
         for batch in batches:
             lists = batch.column("tokens")
             bounds = lists.offsets.to_numpy()
             raw = memoryview(lists.values.to_numpy().view("<u4")).cast("B")  # no copy: batches can be large
             sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64()), batch.column("file")],
-                ["doc_id", "n_tokens", "ids_crc32", "file"],
+                [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64()), pa.array(np.arange(at, at + batch.num_rows)), batch.column("file"), batch.column("block")],
+                ["doc_id", "n_tokens", "ids_crc32", "at", "file", "block"],
             )
+            at += batch.num_rows
 
     stored = spark.read.schema("doc_id long, tokens array<int>").orc(folder)
     rows = written(
-        stored.select("doc_id", "tokens", F.col("_metadata.file_name").alias("file")).mapInArrow(
-            digest, "doc_id long, n_tokens long, ids_crc32 long, file string"
+        stored.select("doc_id", "tokens", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block")).mapInArrow(
+            digest, "doc_id long, n_tokens long, ids_crc32 long, at long, file string, block long"
         ),
         "token_index",
     )
@@ -82,7 +84,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("least"))
     before = Window.orderBy(F.col("least").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file").orderBy("block", "at").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("within", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
         .join(files, "file")

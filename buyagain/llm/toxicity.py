@@ -136,8 +136,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 3000, most
 
     The fit is bounded: about ``most_docs`` labels of each class, chosen by a hash of doc_id. A text over
     ``most_chars`` characters is read in pieces of that length together, spread evenly from its start to
-    its end. Null and other label values teach nothing.
+    its end. Null and other label values teach nothing. For an empty table of documents the model
+    scores every text 0.5; otherwise both classes are needed.
     """
+    if docs.isEmpty():
+        return ToxicityModel(np.zeros((BUCKETS, 2)), np.zeros((2, 2)), np.zeros(2))
     known = labels.where(~held_out()).where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), "toxic").distinct()
     n = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(n) < 2:

@@ -66,6 +66,14 @@ def best_of(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: n
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def without_repeats(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors with equal rows kept once."""
+    if len(np.unique(ids)) < len(ids):
+        _, first = np.unique(np.column_stack((ids.view(np.float64), rows)), axis=0, return_index=True)
+        ids, rows = ids[first], rows[first]
+    return ids, rows
+
+
 def search_groups(rows: DataFrame, queries: DataFrame, keys: list[str], k: int) -> DataFrame:
     """The k best rows of each query within every group that the query is sent to.
 
@@ -76,7 +84,7 @@ def search_groups(rows: DataFrame, queries: DataFrame, keys: list[str], k: int)
         names = [x.split()[0] for x in _HITS.split(", ")]
         if not left.num_rows or not right.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
-        found = best_of(left["vec_id"].to_numpy(), matrix(left["v"]), right["vec_id"].to_numpy(), matrix(right["v"]), k)
+        found = best_of(*without_repeats(left["vec_id"].to_numpy(), matrix(left["v"])), right["vec_id"].to_numpy(), matrix(right["v"]), k)
         if "floor" in right.column_names:
             order = np.argsort(right["vec_id"].to_numpy())
             least = right["floor"].to_numpy()[order][np.searchsorted(right["vec_id"].to_numpy()[order], found[0])]

@@ -13,13 +13,12 @@ from buyagain.llm import line_dedup, ngram_join, packing, token_files
 from buyagain.llm.components import connected_components
 from buyagain.llm.tokens import tokenizer_path
 
-ODD = ["", None, " ", "\n\n b", "a  b\n\n\nc ", "x   y 　z", "it's <|endoftext|> ok", "é\tñ ", "plain words here", "plain words here", "w " * 5000]
+ODD = ["", None, " ", "\n\n b", "a  b\n\n\nc ", "x   y 　z", "it's \n <|endoftext|>  ok<|endoftext|>", "é\tñ ", "plain words here", "plain words here", "w " * 5000]
 
 
 @pytest.fixture(scope="module")
 def token_ids():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text, end: tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
@@ -41,6 +40,25 @@ def test_token_files_round_trip(spark, tmp_path, token_ids):
     assert token_files.read_document(spark, folder, 9).first()["tokens"] == token_ids(ODD[8], 2)
 
 
+def test_token_files_keep_the_place_of_repeated_ids(spark, tmp_path, token_ids):
+    texts = ["one two three four five six", "one", "one two three", None]
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(7).cast("long"))
+    folder = str(tmp_path / "tokens")
+    token_files.write_token_files(docs, folder, tokenizer_path(), end_id=2)
+    stream = sum((r["tokens"] for r in spark.read.orc(folder).collect()), [])
+    index = token_files.token_index(spark, folder).collect()
+    assert sorted(r["n_tokens"] for r in index) == sorted(len(token_ids(t, 2)) for t in texts)
+    assert all(crc(stream[r["start"] : r["start"] + r["n_tokens"]]) == r["ids_crc32"] for r in index)
+
+
+def test_a_row_without_a_doc_id_links_two_others(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[a : a + 100]) for a in (0, 9, 18)]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") != 2, F.col("doc_id")))
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_groups(docs).collect()}
+    assert got == {1: 1, 3: 1, None: 1}
+
+
 def test_token_files_of_no_documents(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     token_files.write_token_files(documents(spark, []), folder, tokenizer_path(), end_id=2)

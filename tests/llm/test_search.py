@@ -35,6 +35,15 @@ def test_exact_search_equals_brute_force(spark):
     assert [tuple(r) for r in got] == brute_force(v, range(0, 1200, 50), 5)
 
 
+@pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
+def test_repeated_rows_count_once(spark, search):
+    v = np.floor(clustered(300, 6) * 256)
+    data = table(spark, v)
+    rows = vectors.usable(data.union(data.where("vec_id % 50 = 0")).union(data.where("vec_id < 150"))).cache()
+    got = search(rows, rows.where("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == brute_force(v, range(0, 300, 50), 5)
+
+
 def test_approximate_search_finds_nine_of_ten(spark):
     v = clustered(4000, 16)
     rows = vectors.usable(table(spark, v)).cache()

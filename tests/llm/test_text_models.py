@@ -9,9 +9,9 @@ from samples import documents
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from buyagain.llm.folds import held_out
-from buyagain.llm.language import fit_language_model, predict_language
+from buyagain.llm.language import BYTE, LanguageModel, fit_language_model, predict_language
 from buyagain.llm.piece_encoding import decode_documents, encode_documents
-from buyagain.llm.pieces import UnigramEncoder
+from buyagain.llm.pieces import PieceTrie, UnigramEncoder
 from buyagain.llm.tokens import tokenizer_path
 from buyagain.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -73,6 +73,43 @@ def test_languages_of_held_out_documents(spark):
     assert np.mean(tested) > 0.97 and all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_capitals_do_not_change_the_language(spark):
+    """Made-up words of two languages in one other script, told apart by their letters alone."""
+    draw = random.Random(9)
+    letters = {"xx": "абвгд", "yy": "клмно"}
+    rows = [(i, " ".join("".join(draw.choice(letters[g]) for _ in range(5)) for _ in range(20)), g) for i in range(200) for g in [draw.choice(["xx", "yy"])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs, VOCABULARY)
+    for case in (F.upper, F.lower):
+        found = predict_language(docs.withColumn("text", case("text")), model).join(docs, "doc_id")
+        assert found.where("lang <> lang_pred").count() == 0
+
+
+def test_word_scores_sum_over_all_segmentations():
+    trie = PieceTrie({b"a": 0, b"b": 1, b"ab": 2, b"ba": 3, b"aba": 4})
+    chances = np.array([[0.2, 0.1], [0.3, 0.1], [0.1, 0.4], [0.25, 0.2], [0.15, 0.2]])
+    pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
+
+    def total(word, lang):
+        if not word:
+            return 1.0
+        known = sum(chances[i][lang] * total(word[len(p) :], lang) for i, p in enumerate(pieces) if word.startswith(p))
+        return known + BYTE * total(word[1:], lang)
+
+    model = LanguageModel(["x", "y"], trie, chances)
+    for word in (b"a", b"abab", b"babaab", b"acb"):
+        got = model.word_scores(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0]
+        assert got == pytest.approx(np.log([total(word, 0), total(word, 1)]))
+
+
+def test_an_empty_table_has_no_languages_and_no_toxicity(spark):
+    rows, labels = invented()
+    docs = documents(spark, [])
+    assert predict_language(docs, fit_language_model(docs, VOCABULARY)).count() == 0
+    assert {r["lang_pred"] for r in predict_language(documents(spark, ["words"]), fit_language_model(docs, VOCABULARY)).collect()} == {"und"}
+    assert score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))).count() == 0
+
+
 def test_a_rare_language_without_repeated_words_is_learned(spark):
     """Made-up lines: most in a language whose words repeat, a few in one that never repeats a word."""
     draw = random.Random(5)
@@ -102,4 +139,4 @@ def test_toxicity_is_learned_from_long_texts(spark):
     tested = score_toxicity(docs, fit_toxicity(docs, known)).where(held_out()).join(known, "doc_id").where("toxic is not null").collect()
     assert np.mean([(r["toxicity"] >= 0.3) == (r["toxic"] == 1) for r in tested]) > 0.9
     with pytest.raises(ValueError, match="texts of both classes"):
-        fit_toxicity(docs.where("false"), known)
+        fit_toxicity(docs.where("doc_id >= 400"), known)
