@@ -199,7 +199,8 @@ def approx_gap_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def leak_audit(table: DataFrame) -> DataFrame:
     """How often the whole-log cadence recovers the label: lifetime orders above history orders means 1."""
-    lifetime = F.try_divide(F.col("gap_days_sum").cast("double"), F.col("gap_days_per_order"))
+    # The sum over the mean is a whole number of orders but for the last bits.
+    lifetime = F.round(F.try_divide(F.col("gap_days_sum").cast("double"), F.col("gap_days_per_order")))
     rule = F.when((F.col("gap_days_per_order") > 0) & (lifetime > F.col("order_count")), 1).otherwise(0)
     return (
         table.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(rule == F.col("label")).alias("n_match"))

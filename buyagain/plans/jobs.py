@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyagain.functions.columns import listing_days as listing_days_expr
+from buyagain.operators import activity
 from buyagain.operators import cadence as cad
 from buyagain.operators import cleaning as cl
 from buyagain.operators import features as fb
@@ -672,3 +673,21 @@ def repurchase_run(spark: SparkSession, folder: str) -> DataFrame:
     from buyagain.plans.pipeline import repurchase_run as run
 
     return run(order_lines(spark, folder), new_location(spark, "repurchase_run")).scores
+
+
+# ----------------------------------------------------------------------------- customer activity
+
+
+def customer_base_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, new, returned and lapsed customers of every day.
+
+    The counts by day and previous purchase day are written first; the exact distinct customers of any
+    range of days follow from that table alone (``operators.activity.distinct_customers``).
+    """
+    pairs = activity.day_pairs(activity.purchase_days(order_lines(spark, folder)))
+    return activity.customer_base(write_table(pairs, new_location(spark, "customer_day_pairs")))
+
+
+def goods_rebuy_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, how many of its buyers buy it again within 180 days, and after how long."""
+    return activity.goods_rebuy_rates(order_lines(spark, folder))

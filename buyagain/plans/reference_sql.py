@@ -463,10 +463,10 @@ LEAK_AUDIT_SQL = _with(
     _HIST + "," + _mode_cte("gm", "customer_gender") + ",\nt AS (" + _compat_sql("2013-06-30", "hist", True) + ")",
     """
 SELECT count(*) AS n_rows,
-  count(*) FILTER (WHERE (CASE WHEN gap_days_per_order > 0 AND gap_days_sum / gap_days_per_order > order_count
+  count(*) FILTER (WHERE (CASE WHEN gap_days_per_order > 0 AND round(gap_days_sum / gap_days_per_order) > order_count
                           THEN 1 ELSE 0 END) = label) AS n_match,
   CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE (CASE WHEN gap_days_per_order > 0
-       AND gap_days_sum / gap_days_per_order > order_count THEN 1 ELSE 0 END) = label)) / count(*) END AS match_rate
+       AND round(gap_days_sum / gap_days_per_order) > order_count THEN 1 ELSE 0 END) = label)) / count(*) END AS match_rate
 FROM t""",
 )
 COHORT_REPURCHASE_RATES_SQL = _with(
@@ -772,3 +772,33 @@ running AS (
 ks AS (SELECT feature, max(abs(ct / nullif(nt, 0) - cs / nullif(ns, 0))) AS ks
   FROM running JOIN summary USING (feature) GROUP BY feature)
 SELECT feature, missing_train, missing_score, mean_train, mean_score, ks FROM summary LEFT JOIN ks USING (feature)"""
+
+# Customers by day: for each day the customers with a purchase in the 180 days that end with it, by direct comparison.
+CUSTOMER_BASE_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, CAST(order_pay_time AS DATE) AS day FROM order_lines
+           WHERE customer_id IS NOT NULL AND order_pay_time IS NOT NULL),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+a AS (SELECT DISTINCT d.customer_id, cal.day FROM cal JOIN d ON d.day BETWEEN cal.day - 179 AND cal.day),
+firsts AS (SELECT customer_id, min(day) AS day FROM d GROUP BY 1),
+s AS (SELECT a.day, a.customer_id, f.day = a.day AS is_new,
+             f.day < a.day AND y.customer_id IS NULL AS is_back
+      FROM a JOIN firsts f USING (customer_id) LEFT JOIN a y ON y.customer_id = a.customer_id AND y.day = a.day - 1),
+gone AS (SELECT y.day + 1 AS day, count(*) AS n FROM a y LEFT JOIN a ON a.customer_id = y.customer_id AND a.day = y.day + 1
+         WHERE a.customer_id IS NULL GROUP BY 1)
+SELECT cal.day, count(s.customer_id) AS n_active, count(*) FILTER (is_new) AS n_new, count(*) FILTER (is_back) AS n_returned,
+       coalesce(any_value(gone.n), 0) AS n_lapsed
+FROM cal LEFT JOIN s USING (day) LEFT JOIN gone USING (day) GROUP BY 1
+"""
+
+GOODS_REBUY_RATES_SQL = """
+WITH t AS (SELECT DISTINCT goods_id, customer_id, order_pay_time AS t FROM order_lines
+           WHERE customer_id IS NOT NULL AND order_pay_time IS NOT NULL),
+w AS (SELECT goods_id, CAST(t AS DATE) AS a, CAST(lead(t) OVER g AS DATE) AS b, row_number() OVER g AS r,
+             (SELECT CAST(max(t) AS DATE) FROM t) - 180 AS until
+      FROM t WINDOW g AS (PARTITION BY goods_id, customer_id ORDER BY t)),
+f AS (SELECT goods_id, a <= until AS followed, CASE WHEN a <= until AND b - a <= 180 THEN b - a END AS days FROM w WHERE r = 1)
+SELECT goods_id, count(*) AS n_buyers, count(*) FILTER (followed) AS n_followed, count(days) AS n_rebought,
+       CASE WHEN count(*) FILTER (followed) > 0 THEN count(days) / count(*) FILTER (followed) END AS rebuy_rate,
+       median(days) AS median_days
+FROM f GROUP BY 1
+"""

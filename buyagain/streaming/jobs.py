@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyagain.functions.columns import listing_days
+from buyagain.operators.activity import purchase_days
 from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
 from buyagain.operators.features import GENDER_CODES
 from buyagain.plans import tables as tb
@@ -455,3 +456,60 @@ def stream_ingest_export(rows: DataFrame, folder: str, checkpoint: str) -> DataF
 
     _for_each_batch(rows, merge, checkpoint)
     return typed.read()
+
+
+# ----------------------------------------------------------------------------- lapsed customers
+
+
+def stream_lapsed_customers(lines: DataFrame, folder: str, checkpoint: str, horizon_days: int = 180) -> DataFrame:
+    """(customer_id, last_pay_date, lapse_date, return_date): every time a customer bought nothing for the horizon.
+
+    The stream's clock is the latest purchase date so far. Each customer has a row with its purchase dates
+    and lapses. A purchase that is a customer's last one also leaves a reminder in the folder of the day on
+    which it would lapse. When the clock moves on, a micro-batch opens the folders of the days that passed
+    and the rows of those customers and of its own ones, and no others. So a lapse is stored in the
+    micro-batch that reaches its day, and a late line changes the lapses of its customer.
+    """
+    spark = lines.sparkSession
+    lapse = "struct<last_pay_date:date,lapse_date:date,return_date:date>"
+    customers = UpsertLog(spark, f"{folder}/customers", ["customer_id"], f"customer_id bigint, days array<date>, lapses array<{lapse}>")
+    clock = UpsertLog(spark, f"{folder}/clock", ["name"], "name string, latest date")
+    reminders = f"{folder}/reminders"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        bought = purchase_days(batch).groupBy("customer_id").agg(F.collect_set("day").alias("new"))
+        last = clock.read(before_batch=batch_id)
+        before = last.first()["latest"] if last is not None else None
+        newest = bought.agg(F.max(F.array_max("new"))).first()[0]
+        if newest is None:
+            return
+        now = max(newest, before or newest)
+        touched = bought
+        if before is not None:
+            due = spark.read.schema(f"customer_id bigint, due date, {BATCH} bigint").option("basePath", reminders).parquet(reminders)
+            due = due.where(F.col("due").between(before + dt.timedelta(days=1), now) & (F.col(BATCH) < batch_id))
+            due = due.select("customer_id", F.array().cast("array<date>").alias("new"))
+            touched = bought.unionByName(due).groupBy("customer_id").agg(F.flatten(F.collect_list("new")).alias("new"))
+        stored = customers.read(before_batch=batch_id, touched=touched)
+        if stored is not None:
+            touched = touched.join(stored.select("customer_id", "days"), "customer_id", "left")
+        else:
+            touched = touched.withColumn("days", F.lit(None).cast("array<date>"))
+        days = F.array_sort(F.array_distinct(F.concat(F.coalesce("days", F.array().cast("array<date>")), "new")))
+        merged = touched.select("customer_id", days.alias("days"))
+        each = F.transform("days", lambda day, i: F.struct(
+            day.alias("last_pay_date"), F.date_add(day, horizon_days).alias("lapse_date"), F.get("days", i + 1).alias("return_date")
+        ))
+        lapsed = lambda x: (x["lapse_date"] <= F.lit(now)) & (x["return_date"].isNull() | (x["return_date"] > x["lapse_date"]))
+        customers.write(merged.withColumn("lapses", F.filter(each, lapsed)), batch_id)
+        written = spark.read.parquet(f"{customers.path}/{BATCH}={batch_id}")
+        waiting = written.select("customer_id", F.date_add(F.array_max("days"), horizon_days).alias("due")).where(F.col("due") > F.lit(now))
+        waiting = waiting.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", "due")
+        waiting.write.mode("overwrite").partitionBy("due", BATCH).option("partitionOverwriteMode", "dynamic").parquet(reminders)
+        clock.write(spark.range(1).select(F.lit("latest").alias("name"), F.lit(now).alias("latest")), batch_id)
+
+    _for_each_batch(lines, merge, checkpoint)
+    found = customers.read()
+    if found is None:
+        return spark.createDataFrame([], "customer_id bigint, last_pay_date date, lapse_date date, return_date date")
+    return found.select("customer_id", F.inline("lapses"))
