@@ -511,6 +511,19 @@ def score_deciles(spark: SparkSession, folder: str) -> DataFrame:
     return deciles(_scores(spark, folder), lambda df: write_table(df, new_location(spark, "ranged_scores")))
 
 
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's scores as probabilities that match how often customers really bought again.
+
+    The fitted steps are saved, and the saved ones are applied, as later to new scores.
+    """
+    from buyagain.models.calibration import apply_calibration, fit_calibration
+
+    scores = _scores(spark, folder)
+    steps = write_table(fit_calibration(scores), new_location(spark, "calibration"))
+    counts = scores.groupBy("run_id", "p").agg(F.count("*").alias("n_rows"), F.sum("label").cast("long").alias("n_pos"))
+    return apply_calibration(counts, steps)
+
+
 def complete_scores(spark: SparkSession, folder: str, run_id: str = "gbt_cv_2013h1_a") -> DataFrame:
     """A score for every known customer from one run's held-out scores, 0 when unscored."""
     from buyagain.operators.scoring import complete_scores as complete

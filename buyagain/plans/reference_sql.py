@@ -802,3 +802,13 @@ SELECT goods_id, count(*) AS n_buyers, count(*) FILTER (followed) AS n_followed,
        median(days) AS median_days
 FROM f GROUP BY 1
 """
+
+# The best never-falling fit at a score: over all starts up to it, the largest of the smallest mean over all ends from it on.
+CALIBRATE_SCORES_SQL = """
+WITH c AS (SELECT run_id, p, count(*) AS n, sum(label) AS pos FROM holdout_scores GROUP BY 1, 2),
+o AS (SELECT *, row_number() OVER w AS i, sum(n) OVER w AS cn, sum(pos) OVER w AS cp FROM c WINDOW w AS (PARTITION BY run_id ORDER BY p)),
+m AS (SELECT a.run_id, a.i AS j, b.i AS k, min((b.cp - a.cp + a.pos) / (b.cn - a.cn + a.n)) OVER (PARTITION BY a.run_id, a.i ORDER BY b.i DESC) AS v
+      FROM o a JOIN o b ON a.run_id = b.run_id AND b.i >= a.i),
+f AS (SELECT run_id, k, max(v) AS v FROM m GROUP BY 1, 2)
+SELECT o.run_id, o.p, o.n AS n_rows, CAST(o.pos AS BIGINT) AS n_pos, f.v AS calibrated FROM o JOIN f ON f.run_id = o.run_id AND f.k = o.i
+"""
