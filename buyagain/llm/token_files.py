@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.encoder(tokenizer)
+        encoder = tokens.encoder(tokenizer, memory=96 << 20)
         for batch in batches:
             ids = batch.column("doc_id")
             for row, found, bounds in encoder.encode(batch.column("text")):

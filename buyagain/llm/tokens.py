@@ -39,10 +39,10 @@ class Encoder:
     The string of a special token in a text becomes that token, which is the library's default.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, memory: int = 48 << 20):
         self.tokenizer = tokenizer
         self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        self.memo = words.Memo(np.uint32)
+        self.memo = words.Memo(np.uint32, memory)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Runs of a string column: (first row, ids of all its texts, where each text's ids start)."""
@@ -85,9 +85,9 @@ class Encoder:
             yield row, words.take_ranges(self.memo.pool, at, lengths), until[np.searchsorted(starts, offsets)]
 
 
-def encoder(path: str) -> Encoder:
-    """One encoder per tokenizer file and Python worker."""
-    return words.kept_in_worker(f"tokens {path}", lambda: Encoder(load_tokenizer(path)))
+def encoder(path: str, memory: int = 48 << 20) -> Encoder:
+    """One encoder per tokenizer file and Python worker; ``memory`` bounds the bytes of what it remembers."""
+    return words.kept_in_worker(f"tokens {path} {memory}", lambda: Encoder(load_tokenizer(path), memory))
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
