@@ -1,4 +1,4 @@
-"""Boosted trees: fitting, tree-count selection by cross-validated AUC, and early stopping on log loss.
+"""Boosted trees: fitting, and tree-count selection by cross-validated AUC.
 
 MLlib boosts on first-order gradients, so settings written for second-order
 boosting carry over approximately: depth 5, step 0.1, row and feature sampling
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyagain.models.assemble import FEATURES, KEY, LABEL, assembler_stages, feature_names, predictor_columns
-from buyagain.operators.metrics import confusion_counts, log_loss_column, precision_recall_f1_columns, roc_auc
+from buyagain.operators.metrics import roc_auc
 from buyagain.session import new_location
 from buyagain.sources.tables import write_table
 
@@ -201,56 +201,6 @@ def fit_classifier(train: DataFrame, estimator: Estimator) -> FitReport:
     return FitReport(model, scored.select(KEY, "p", "prediction"), acc, auc)
 
 
-@dataclass
-class HoldoutReport:
-    model: PipelineModel
-    best_round: int
-    loss_curve: list[tuple[int, float, float]]
-    validation: DataFrame
-
-
-def fit_boosted_holdout(
-    train: DataFrame,
-    patience: int = PATIENCE,
-    step: float = 0.002,
-    depth: int = 7,
-    threshold: float = 0.45,
-    start_rounds: int = 200,
-) -> HoldoutReport:
-    """Slow-learning trees (up to 128 leaves) stopped early on the validation log loss.
-
-    Validation rows are customers with ``customer_id % 5 == 0``.  The fit starts
-    with ``start_rounds`` trees and doubles until ``patience`` rounds have passed
-    without a lower validation loss; with a small step that can take thousands of
-    trees.  The final model is refitted with the best count (same seed, same trees).
-    """
-    is_valid = F.pmod(F.col(KEY), F.lit(5)) == 0
-    fit_rows, valid_rows = train.where(~is_valid), train.where(is_valid)
-    predictors = predictor_columns(train)
-    stages = assembler_stages(fit_rows, predictors)
-    prep = Pipeline(stages=stages).fit(fit_rows)
-    rounds = start_rounds
-    while True:
-        model = boosted_trees(rounds, step=step, depth=depth).fit(prep.transform(fit_rows))
-        # MLlib evaluates twice the log loss.
-        train_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(fit_rows))]
-        valid_loss = [x / 2 for x in model.evaluateEachIteration(prep.transform(valid_rows))]
-        best = best_round([(r, -loss) for r, loss in enumerate(valid_loss, start=1)], patience)
-        if best + patience <= rounds:
-            break
-        rounds *= 2
-    curve = [(r, float(t), float(v)) for r, (t, v) in enumerate(zip(train_loss, valid_loss), start=1)]
-    for r, t, v in curve[: best + patience]:
-        log.info("round %d: training log loss %.6f, validation log loss %.6f", r, t, v)
-    final = Pipeline(stages=[*stages, boosted_trees(best, step=step, depth=depth)]).fit(fit_rows)
-    scored = positive_probability(final.transform(valid_rows))
-    report = scored.agg(*confusion_counts(threshold), log_loss_column().alias("log_loss")).select(
-        "tn", "fp", "fn", "tp", *precision_recall_f1_columns(), "log_loss"
-    )
-    log.info("validation at threshold %.2f: %s", threshold, report.first().asDict())
-    return HoldoutReport(final, best, curve, report)
-
-
 def score(model: PipelineModel, table: DataFrame) -> DataFrame:
     """(customer_id, result): the positive-class probability, kept on the customer's own row."""
     return positive_probability(model.transform(table)).select(KEY, F.col("p").alias("result"))

@@ -620,6 +620,14 @@ def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("customer_id", "p", (F.col("p") > 0.5).cast("int").alias("prediction"))
 
 
+def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow-learning trees, stopped early on a validation split, applied to the scoring table."""
+    from buyagain.models.boosted import score
+    from buyagain.models.growing import fit_boosted_holdout as fit
+
+    return score(fit(_training(spark, folder)).model, _scoring(spark, folder))
+
+
 def fit_neural_net(spark: SparkSession, folder: str) -> DataFrame:
     """A 128-32-8 network on standardised features, scoring the scoring table."""
     from buyagain.models.boosted import score

@@ -95,14 +95,6 @@ def test_prefix_probabilities_end_at_the_whole_model(training):
     assert last.agg(F.max(F.abs(F.col("p") - F.col("want")))).first()[0] < 1e-12
 
 
-def test_holdout_fit_ends_by_patience_alone(training):
-    report = B.fit_boosted_holdout(training, patience=2, step=0.5, depth=3, start_rounds=3)
-    losses = [v for _, _, v in report.loss_curve]
-    assert len(losses) >= report.best_round + 2
-    assert min(losses[: report.best_round + 2]) == losses[report.best_round - 1]
-    assert 0 < losses[report.best_round - 1] < 0.6931
-
-
 def test_network_learns(training):
     report = fit_neural_net(training, max_iter=40)
     assert report.validation_accuracy > 0.6
