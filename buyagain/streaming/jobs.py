@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from buyagain.functions.columns import listing_days
 from buyagain.operators.activity import purchase_days
-from buyagain.operators.cleaning import block_size, dedup_first, fill_constant, fill_in_order
+from buyagain.operators.cleaning import dedup_first, fill_constant
 from buyagain.operators.features import GENDER_CODES
 from buyagain.plans import tables as tb
 from buyagain.plans.ingest import checked_rows, quarantine_part, typed_part
 from buyagain.schema import EXPORT_TEXT_SCHEMA, ORDER_LINE_SCHEMA
 from buyagain.sources.tables import missing_as_null
-from buyagain.streaming.tables import BATCH, UpsertLog
+from buyagain.streaming.fills import BLOCK_ROWS, OrderedFill
+from buyagain.streaming.tables import BATCH, DELETED, UpsertLog
 
 ORDER_LINE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LINE_SCHEMA.fields)
 
@@ -319,58 +320,49 @@ def stream_customer_features(
     checkpoint: str,
     score_cutoff: dt.date,
     train_cutoff: dt.date,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Keep the scoring table current as batches land, rebuilding only the customers a batch affects.
 
     Each micro-batch merges its lines into the raw order table (smallest
-    line_seq per order).  Of the file-order fills only the gender feeds the
-    scoring table, so the gender fill is redone over the narrow (order,
-    position, customer, gender) columns and compared with the stored fill: a
-    late line can change the filled gender of other customers' orders.  The
-    affected customers are those of merged orders and of orders whose filled
-    gender or customer changed; their features are rebuilt and upserted, and
+    line_seq per order) and into a copy cut by customer.  Of the file-order
+    fills only the gender feeds the scoring table; :class:`OrderedFill` refills
+    the blocks of positions that the micro-batch touches and names the customers
+    whose filled gender may differ.  Their features and those of the merged
+    orders' customers are rebuilt from their own orders and upserted, and
     customers left without history orders are deleted.  When the training
     gender categories change, every customer is rebuilt.
     """
     spark = lines.sparkSession
     raw_orders = UpsertLog(spark, orders_path, ["order_id"], ORDER_LINE_DDL)
-    fills = UpsertLog(
-        spark, f"{features_path}_gender_fill", ["order_id"], "order_id bigint, customer_id bigint, customer_gender int"
+    history = UpsertLog(
+        spark, f"{features_path}_orders", ["customer_id", "order_id"], ORDER_LINE_DDL, bucket_by=["customer_id"]
     )
+    gender = OrderedFill(spark, f"{features_path}_gender_fill", "customer_gender", "int", block_rows)
     modes = UpsertLog(spark, f"{features_path}_training_modes", ["customer_id"], "customer_id bigint, gender_mode int")
     vocab = UpsertLog(spark, f"{features_path}_categories", ["name"], "name string, codes string")
     features = UpsertLog(spark, features_path, ["customer_id"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_clean_orders(raw_orders, batch, batch_id)
-        merged = spark.read.parquet(f"{raw_orders.path}/{BATCH}={batch_id}").select("customer_id")
-        current = missing_as_null(raw_orders.read())
-        narrow = current.select("order_id", "line_seq", "customer_id", "customer_gender")
-        filled = (
-            fill_in_order(narrow, ["customer_gender"], (), "line_seq", block_rows=block_size(narrow, "line_seq"))
-            .select("order_id", "customer_id", "customer_gender")
-            .persist()
+    def clean(orders: DataFrame) -> DataFrame:
+        return fill_constant(gender.apply(orders)).withColumns(
+            {
+                "order_pay_date": F.to_date("order_pay_time"),
+                "goods_time": listing_days("goods_list_time", "goods_delist_time"),
+            }
         )
-        stored_fill = fills.read(before_batch=batch_id)
-        if stored_fill is None:
-            moved = filled
-            touched = filled.select("customer_id")
-        else:
-            moved = filled.exceptAll(stored_fill)
-            touched = moved.select("customer_id").unionByName(stored_fill.exceptAll(filled).select("customer_id"))
-        fills.write(moved, batch_id)
-        affected = touched.unionByName(merged).where(F.col("customer_id").isNotNull()).distinct().persist()
-
-        def clean(orders: DataFrame) -> DataFrame:
-            with_fill = orders.drop("customer_gender").join(filled.select("order_id", "customer_gender"), "order_id")
-            return fill_constant(with_fill).withColumns(
-                {
-                    "order_pay_date": F.to_date("order_pay_time"),
-                    "goods_time": listing_days("goods_list_time", "goods_delist_time"),
-                }
-            )
 
-        affected_orders = clean(current.join(affected, on="customer_id", how="left_semi"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_clean_orders(raw_orders, batch, batch_id)
+        changed = missing_as_null(spark.read.parquet(f"{raw_orders.path}/{BATCH}={batch_id}").drop(DELETED))
+        stored = raw_orders.read(before_batch=batch_id, touched=changed)
+        replaced = changed.limit(0) if stored is None else missing_as_null(stored)
+        refilled = gender.update(changed, replaced, batch_id)
+        affected = refilled.union(changed.select("customer_id")).union(replaced.select("customer_id"))
+        affected = affected.where(F.col("customer_id").isNotNull()).distinct().persist()
+        known = F.col("customer_id").isNotNull()
+        left = replaced.where(known).join(changed, ["customer_id", "order_id"], "left_anti")
+        history.write(changed.where(known), batch_id, deleted=left)
+        affected_orders = clean(history.read(touched=affected))
         train_modes = tb.history_features(affected_orders, train_cutoff, None, with_label=False).select(
             "customer_id", "gender_mode"
         )
@@ -386,16 +378,14 @@ def stream_customer_features(
         previous = None if before is None else (before.first() or [None, None])[1]
         vocab.write(spark.createDataFrame([("gender", codes)], "name string, codes string"), batch_id)
         if previous is not None and previous != codes:
-            rebuild, scope = clean(current.where(F.col("customer_id").isNotNull())), current.select("customer_id")
+            everyone = history.read()
+            rebuild, scope = clean(everyone), everyone.select("customer_id").union(affected).distinct()
         else:
             rebuild, scope = affected_orders, affected
         fresh = tb.gender_indicators(tb.history_features(rebuild, score_cutoff, None, with_label=False), categories)
-        gone = scope.where(F.col("customer_id").isNotNull()).distinct().join(
-            fresh.select("customer_id"), on="customer_id", how="left_anti"
-        )
+        gone = scope.join(fresh.select("customer_id"), on="customer_id", how="left_anti")
         features.write(fresh, batch_id, deleted=gone)
         affected.unpersist()
-        filled.unpersist()
 
     _for_each_batch(lines, merge, checkpoint)
     return features.read()

@@ -80,7 +80,8 @@ def test_replayed_batch_changes_nothing(spark, log, run_dir):
     assert rows(table.read(), "order_id") == before
 
 
-def test_stream_features_equal_batch_scoring_table(spark, log, run_dir):
+@pytest.mark.parametrize("block_rows", [2, 1 << 16])
+def test_stream_features_equal_batch_scoring_table(spark, log, run_dir, block_rows):
     pattern = land(log, os.path.join(run_dir, "landing"), batch_dates(log))
     got = S.stream_customer_features(
         S.line_stream(spark, pattern, 2),
@@ -89,6 +90,7 @@ def test_stream_features_equal_batch_scoring_table(spark, log, run_dir):
         os.path.join(run_dir, "ckpt"),
         SCORE_CUTOFF,
         TRAIN_CUTOFF,
+        block_rows,
     )
     want = tb.scoring_table(tb.prepare_orders(missing_as_null(log)), SCORE_CUTOFF)
     assert rows(got.select(*want.columns), "customer_id") == rows(want, "customer_id")
@@ -161,3 +163,35 @@ def test_new_customers_of_a_date_spread_over_many_micro_batches(spark, log, run_
     lines = S.line_stream(spark, pattern, 1).withColumn("batch_date", F.lit("2020-01-01").cast("date"))
     got = S.stream_new_customers(lines, os.path.join(run_dir, "new"), os.path.join(run_dir, "ckpt")).collect()
     assert [(r["n_lines"], r["n_new_customers"]) for r in got] == [(11, 5)]
+
+
+def test_ordered_fill_of_late_moved_and_lost_lines_equals_a_fill_of_everything(spark, run_dir, monkeypatch):
+    from buyagain.operators.cleaning import forward_fill
+    from buyagain.streaming import fills
+    from buyagain.streaming.tables import UpsertLog
+
+    monkeypatch.setattr(fills, "UpsertLog", lambda *args, **kw: UpsertLog(*args, **kw, snapshot_every=2, buckets=4))
+
+    shape = "order_id bigint, line_seq bigint, customer_id bigint, customer_gender int"
+    frame = lambda rows: spark.createDataFrame(rows, shape)
+    fill = fills.OrderedFill(spark, os.path.join(run_dir, "fill"), "customer_gender", "int", block_rows=4)
+    batches = [
+        [(1, 9, 1, None), (2, 10, 2, 2), (3, 14, 3, None), (4, 21, 4, None)],
+        [(5, 3, 5, 1), (6, 22, None, None)],  # late: order 1 inherits from an earlier block now
+        [(2, 6, 2, None)],  # order 2 moves to an earlier block and takes its value away
+        [(7, 0, 7, None), (3, 13, 3, 0)],
+    ]
+    held, before = {}, {}
+    for number, batch in enumerate(batches):
+        replaced = [held[r[0]] for r in batch if r[0] in held]
+        held.update({r[0]: r for r in batch})
+        for _ in range(2):  # the second time replays the batch
+            named = {r[0] for r in fill.update(frame(batch), frame(replaced), number).collect()}
+        orders = frame(list(held.values()))
+        found = {r["order_id"]: (r["customer_id"], r["customer_gender"]) for r in fill.apply(orders).collect()}
+        want = {r["order_id"]: (r["customer_id"], r["customer_gender"]) for r in forward_fill(orders, ["customer_gender"]).collect()}
+        assert found == want
+        assert {found[i][0] for i in found if found[i] != before.get(i)} <= named
+        before = found
+    assert {r[0] for r in spark.read.parquet(f"{fill.rows.path}/_batch=3").select("block").collect()} == {0, 3}
+    assert named == {7, 3, 4, None}  # orders 4 and 6 inherit from order 3; customers 1, 2 and 5 keep their values
