@@ -18,6 +18,8 @@ MARKER = "▁"
 SPACE = b" "
 #: Bytes of the strings that are segmented together.
 TOGETHER = 1 << 20
+#: Strings of more bytes are cut where no piece reaches across.
+LONG = 32
 
 
 class PieceTrie:
@@ -80,6 +82,23 @@ class PieceTrie:
             if hit.any():
                 yield end, rows[hit], number[hit]
 
+    def free_cuts(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places inside the strings that no piece reaches across, so that the parts can be segmented alone."""
+        sizes = ends - starts
+        at = words.take_ranges(np.arange(len(raw)), starts, sizes)
+        limit, until = np.repeat(ends, sizes), at + 1
+        rows, state, size = np.arange(len(at)), np.zeros(len(at), np.int32), 0
+        while len(rows):
+            base = self.base[state]
+            there = base + raw[at[rows] + size]
+            live = (base >= 0) & (self.owner[there] == state)
+            rows, state, size = rows[live], there[live], size + 1
+            hit = rows[self.number[state] >= 0]
+            until[hit] = at[hit] + size
+            more = at[rows] + size < limit[rows]
+            rows, state = rows[more], state[more]
+        return at[1:][np.maximum.accumulate(until)[:-1] <= at[1:]]
+
 
 def by_size(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Groups of strings of one length, of about ``TOGETHER`` bytes each: (length, positions)."""
@@ -157,7 +176,8 @@ class UnigramEncoder:
         """Runs of a string column: (first row, piece ids of all its texts, where each text's ids start).
 
         No piece holds a space after another character, so a text is cut before each run of spaces and
-        every distinct part is segmented once. Null and empty texts have no pieces.
+        every distinct part is segmented once. Long parts, as in scripts without spaces, are cut further.
+        Null and empty texts have no pieces.
         """
         for row, raw, offsets in words.text_runs(column):
             filled = np.diff(offsets) > 0
@@ -168,6 +188,9 @@ class UnigramEncoder:
             cut[offsets[:-1][filled]] = True
             starts = np.flatnonzero(cut)
             ends = np.append(starts[1:], len(raw)) if len(starts) else starts
+            if (long := ends - starts > LONG).any():
+                starts = np.union1d(starts, self.trie.free_cuts(raw, starts[long], ends[long]))
+                ends = np.append(starts[1:], len(raw))
             keys, first, again = np.unique(words.span_hashes(raw, starts, ends, words.EXACT), return_index=True, return_inverse=True)
             at, n = self.memo.find(keys, lambda new: self.segment(raw, starts[first[new]], (ends - starts)[first[new]]))
             at, n = at[again], n[again]
