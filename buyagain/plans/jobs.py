@@ -643,6 +643,23 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     return score(_load_model(spark, folder), _scoring(spark, folder))
 
 
+def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each predictor raised or lowered every scored customer's probability."""
+    from buyagain.models.explain import explain_scores as explain
+
+    return explain(_load_model(spark, folder), _training(spark, folder), _scoring(spark, folder))
+
+
+def blend_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees, slow trees and a network blended into one score for every known customer."""
+    from buyagain.models import blending
+
+    path = new_location(spark, "blended_models")
+    blending.fit_blend(_training(spark, folder), blending.default_members(), path)
+    scored = blending.score_blend(path, _scoring(spark, folder), cl.customer_universe(clean_orders_table(spark, folder)))
+    return scored.select("customer_id", "p_boosted_trees", "p_boosted_holdout", "p_neural_net", "result")
+
+
 def rescore_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """The saved boosted-tree pipeline reloaded and applied to a freshly built scoring table."""
     from buyagain.models.boosted import score
