@@ -46,6 +46,21 @@ def test_segmentation_scores_equal_the_sentencepiece_library(tmp_path):
             assert score(ids[bounds[i] : bounds[i + 1]]) == pytest.approx(score(library.encode(text)), abs=1e-3)
 
 
+def test_text_without_spaces_is_cut_without_changing_its_pieces():
+    import pyarrow as pa
+
+    own, draw = UnigramEncoder(VOCABULARY), random.Random(4)
+    # Made-up text: Chinese characters in and out of the vocabulary, an address, one letter over and over.
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x5200)) for _ in range(300)) + "的一个数据" * 9, "http://a.b/" + "x=1&shown=the" * 40, "a" * 500, "的", None]
+    for _, ids, bounds in own.encode(pa.array(texts)):
+        for i, text in enumerate(texts):
+            whole = np.frombuffer(b" " * bool(text) + (text or "").encode(), np.uint8)
+            want, _ = own.segment(whole, np.array([0]), np.array([len(whole)]))
+            found = ids[bounds[i] : bounds[i + 1]]
+            assert own.scores[found].sum() == pytest.approx(own.scores[want].sum())
+            assert own.decode(found).decode() == (text or "")
+
+
 def invented(seed=2, n=400):
     """Texts of two invented languages, a tenth of them with an insult that is often misspelt."""
     draw, rows, labels = random.Random(seed), [], []
