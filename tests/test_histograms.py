@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from buyagain.models.boosted import boosted_trees, positive_probability, select_rounds_cv
+from buyagain.models.boosted import boosted_trees, fit_boosted_trees, positive_probability, score, select_rounds_cv
 from buyagain.models.histograms import Boosting, area_under_curve
 
 
@@ -65,3 +65,29 @@ def test_area_under_curve_counts_ties_half():
     part = (np.array([0.1, 0.4, 0.4, 0.9]), np.array([0.0, 0.0, 1.0, 1.0]))
     assert area_under_curve([part]) == pytest.approx(3.5 / 4)
     assert area_under_curve([(np.array([0.3]), np.array([1.0]))]) is None
+
+
+def test_the_model_grown_beside_the_folds_is_the_one_fitted_alone(customers):
+    alone = select_rounds_cv(customers, 6, 6, start_rounds=4)
+    tuned = select_rounds_cv(customers, 6, 6, start_rounds=4, with_model=True)
+    assert tuned.curve.orderBy("round").collect() == alone.curve.orderBy("round").collect()
+    fitted = fit_boosted_trees(customers, tuned.chosen).model
+    by_key = lambda model: [r["result"] for r in score(model, customers).orderBy("customer_id").collect()]
+    assert tuned.model.stages[-1].getNumTrees == tuned.chosen
+    assert by_key(tuned.model) == pytest.approx(by_key(fitted), abs=1e-12)
+
+
+def test_rows_beyond_those_needed_for_tuning_still_train_the_model(customers):
+    few = select_rounds_cv(customers, 3, 3, most_rows=700)
+    tuned = select_rounds_cv(customers, 3, 3, most_rows=700, with_model=True)
+    assert tuned.curve.count() == few.curve.count() == 3
+    fitted = fit_boosted_trees(customers, tuned.chosen).model
+    by_key = lambda model: [r["result"] for r in score(model, customers).orderBy("customer_id").collect()]
+    assert by_key(tuned.model) == pytest.approx(by_key(fitted), abs=1e-12)
+
+
+def test_tuning_with_a_model_takes_no_jobs_of_its_own_for_each_tree(spark, customers):
+    before = jobs_so_far(spark)
+    tuned = select_rounds_cv(customers, max_rounds=12, patience=12, start_rounds=12, with_model=True)
+    fit_boosted_trees(customers, tuned.chosen, tuned.model)
+    assert jobs_so_far(spark) - before < 12 * 5 + 45
