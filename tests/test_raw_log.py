@@ -5,10 +5,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from buyagain.operators.cleaning import dedup_first, fill_in_order
 from buyagain.schema import ORDER_LINE_SCHEMA
-from buyagain.sources.raw_log import import_raw_log
+from buyagain.sources.raw_log import import_raw_log, read_quoted
 
 COLUMNS = [c for c in ORDER_LINE_SCHEMA.names if c != "line_seq"]
 
@@ -55,6 +56,34 @@ def test_fields_may_hold_line_breaks(spark, tmp_path):
     assert [(r["line_seq"], r["customer_city"]) for r in got] == [(1, "two\nlines"), (2, " Upper ")]
 
 
+def test_fields_with_line_breaks_are_read_in_blocks(spark, tmp_path):
+    """Made-up cities, among them one longer than several blocks and one with a quote outside quotes."""
+    cities = ['"two\nlines, ""quoted"""', 'a"b', '"\n\n"', '"' + "long\n" * 900 + '"', "plain", '"x\r\ny"', '"""\n"""']
+    lines = [made_up_line(5 * i + 4).replace("é", cities[i % 7]) for i in range(200)]
+    write_files(tmp_path / "log", lines, [90])
+    whole = import_raw_log(spark, str(tmp_path / "log"), str(tmp_path / "whole")).orderBy("line_seq").collect()
+    expected = ['two\nlines, "quoted"', 'a"b', "\n\n", "long\n" * 900, "plain", "x\r\ny", '"\n"']
+    assert [(r["line_seq"], r["order_detail_id"], r["customer_city"]) for r in whole] == [(i + 1, 5 * i + 4, expected[i % 7]) for i in range(200)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1700")
+    try:
+        fields = T.StructType([f for f in ORDER_LINE_SCHEMA.fields if f.name != "line_seq"])
+        assert read_quoted(spark, str(tmp_path / "log"), fields).rdd.getNumPartitions() > 50
+        assert import_raw_log(spark, str(tmp_path / "log"), str(tmp_path / "cut")).orderBy("line_seq").collect() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_may_end_with_a_carriage_return(spark, tmp_path):
+    write_files(tmp_path / "log", [made_up_line(1), made_up_line(2)], [])
+    text = (tmp_path / "log" / "log-000.csv").read_text()
+    for n, end in enumerate(("\r\n", "\r")):
+        os.makedirs(tmp_path / str(n))
+        (tmp_path / str(n) / "log.csv").write_bytes(text.replace("\n", end).encode())
+        got = import_raw_log(spark, str(tmp_path / str(n)), str(tmp_path / f"out{n}")).orderBy("line_seq").collect()
+        assert [(r["line_seq"], r["order_detail_id"], r["batch_date"]) for r in got] == [(i, i, dt.date(2013, 1, 3)) for i in (1, 2)]
+
+
 def test_a_value_of_another_type_stops_the_import(spark, tmp_path):
     write_files(tmp_path / "log", [made_up_line(1).replace("2013-01-03", "soon")], [])
     with pytest.raises(Exception, match="(?i)malformed|parse"):
