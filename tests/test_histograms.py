@@ -91,3 +91,11 @@ def test_tuning_with_a_model_takes_no_jobs_of_its_own_for_each_tree(spark, custo
     tuned = select_rounds_cv(customers, max_rounds=12, patience=12, start_rounds=12, with_model=True)
     fit_boosted_trees(customers, tuned.chosen, tuned.model)
     assert jobs_so_far(spark) - before < 12 * 5 + 45
+
+
+def test_some_ten_thousand_rows_are_shared_among_tasks(spark):
+    rows = spark.range(30_000).select(
+        (F.col("id") % 2).cast("double").alias("label"), F.lit(-1).alias("_fold"), F.xxhash64("id").alias("_mark"), "id"
+    )
+    boosting = Boosting(VectorAssembler(inputCols=["id"], outputCol="features").transform(rows), 1)
+    assert boosting.state.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism) > 1
